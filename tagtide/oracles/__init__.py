@@ -20,8 +20,11 @@ def load() -> dict[str, str]:
 _ALL = load()
 
 # Statements whose rows a query must return exactly, keyed by query name.
-ORACLE_SQL: dict[str, str] = {k: v for k, v in _ALL.items() if not k.startswith("exact_")}
+ORACLE_SQL: dict[str, str] = {k: v for k, v in _ALL.items() if not k.startswith(("exact_", "parsed_"))}
 
 # Exact counterparts of approximate queries, which tests compare within the
 # queries' error bounds.
 EXACT_SQL: dict[str, str] = {k: v for k, v in _ALL.items() if k.startswith("exact_")}
+
+# Statements whose JSON text columns tests compare as parsed JSON.
+PARSED_SQL: dict[str, str] = {k: v for k, v in _ALL.items() if k.startswith("parsed_")}

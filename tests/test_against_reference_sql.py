@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tagtide.oracles import ORACLE_SQL
 from tagtide.plans import catalog
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, table_root
 
-ROOTS = ("sf0.001", "odd")
+ROOTS = tuple(os.environ.get("TAGTIDE_TEST_ROOTS", "sf0.001,odd").split(","))
 
 
 @pytest.mark.parametrize("root", ROOTS)
