@@ -10,6 +10,8 @@ is kept in the target tables, not in the state store.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,14 +70,19 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
     """Drain the log into staging: each new question is stored once, with its first version.
 
     ``staging`` is the stored table (read-only here); new rows are appended to
-    the staging folder ``target`` as load ``<name>-<batch id>``, rejects with their message id, reason and raw value
+    the staging folder ``target`` as load ``<name>-<checkpoint key>-<batch id>``, rejects with their message id, reason and raw value
     go to ``rejects``.  Replaying the log inserts nothing.  Returns the rows this
     and earlier runs appended.
     """
+    # Batch ids restart at 0 with a new checkpoint, so load ids carry the
+    # checkpoint's identity: a restart reuses its own ids, a replay gets new ones.
+    stream_key = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = validate_messages_strict(batch, extra=("value",))
-        _quarantine(judged.where(F.col("reject_reason").isNotNull()), rejects, batch_id)
-        load_id = f"{name}-{batch_id}"
+        load_id = f"{name}-{stream_key}-{batch_id}"
+        write_load(judged.where(F.col("reject_reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()),
+                   rejects, load_id)
         earlier = read_loads(spark, target, exclude=load_id)
         existing = staging.select("id").unionByName(earlier.select("id"))
         fresh = new_rows(_first_accepted(judged), existing)
@@ -89,6 +96,9 @@ def stream_daily_question_counts(spark: SparkSession, source: str, seen: str, co
                                  max_files_per_trigger: int = 100) -> DataFrame:
     """Running count of distinct accepted question ids per UTC creation day.
 
+    ``seen`` and ``counts`` are versioned by batch id and belong to
+    ``checkpoint``; a new checkpoint needs new state folders.
+
     An id counts once, on the day of its first version, however often it is
     redelivered or republished and however late it arrives.  Each batch adds
     the day counts of its never-seen ids to the previous version of ``counts``.
