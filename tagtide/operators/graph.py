@@ -56,14 +56,18 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
                                               F.col("size").cast("bigint"))
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-                      max_iter: int = 1000, check_every: int = 10) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+                      max_iter: int = 1000, check_every: int = 25, broadcast_limit: int = 0) -> DataFrame:
     """PageRank on an undirected weighted graph, walking each edge in proportion to its weight.
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u) * w(u,v) / W(u).
     Every node has an edge, so there are no dangling nodes and the ranks sum to
     1.  Power iteration contracts by ``d`` per step; the loop stops when the L1
-    change over one step falls below ``tol``.
+    change over one step falls below ``tol``, checked every ``check_every``
+    steps, where the ranks are also checkpointed.  By default adaptive
+    execution picks the join strategy from measured sizes; a positive
+    ``broadcast_limit`` forces a broadcast of rank tables with at most that
+    many nodes.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -72,14 +76,21 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     trans = out.join(totals, "u").select("u", "v", (F.col("w") / F.col("w_total")).alias("p")).checkpoint()
     nodes = totals.select(F.col("u").alias("node")).checkpoint()
     n = nodes.count()
+    broadcast_ranks = n <= broadcast_limit
     base = (1.0 - damping) / n
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    # Start from the walk's own stationary law (rank in proportion to W(u)),
+    # which is close to the answer on co-occurrence graphs.
+    total_w = totals.agg(F.sum("w_total")).first()[0]
+    rank = totals.select(F.col("u").alias("node"), (F.col("w_total") / F.lit(total_w)).alias("rank"))
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = (trans.join(r.withColumnRenamed("node", "u"), "u")
-                   .groupBy("v").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        return nodes.join(contrib.withColumnRenamed("v", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+        # Every node has an edge, hence a neighbour with positive rank, so the
+        # grouped contributions already list every node.
+        ranks = r.withColumnRenamed("node", "u")
+        if broadcast_ranks:
+            ranks = F.broadcast(ranks)
+        return (trans.join(ranks, "u").groupBy(F.col("v").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("rank")))
 
     it = 0
     while it < max_iter:

@@ -57,6 +57,9 @@ def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date
     last = g.select(F.max("k")).scalar()
     trend = (sm.where(F.col("k") > last - 36).groupBy("langage")
              .agg(F.regr_slope("z", "k").alias("trend")))
+    from tagtide.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(monthly.sparkSession)
+    vec = vec.checkpoint()
     n = vec.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     out = model.transform(vec).join(trend, "langage", "left")

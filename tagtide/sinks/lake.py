@@ -35,9 +35,20 @@ def in_range(questions: DataFrame, start: _dt.date = EXPORT_START, end: _dt.date
     return questions.where((F.col("creation_date") >= start_of(start)) & (F.col("creation_date") < start_of(end)))
 
 
+def write_parallelism(spark) -> int:
+    """Tasks for a partitioned write: at least the shuffle partitions and four per core.
+
+    An explicit count is not coalesced by adaptive execution, which would
+    otherwise shrink a small but many-folder write to a couple of tasks.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
 def write_days(rows: DataFrame, lake_root: str, max_records_per_file: int = 1_000_000) -> None:
     """Write laid-out rows, replacing only the ``(date, day)`` folders they touch."""
-    (rows.repartitionByRange("day", "id").sortWithinPartitions("day", "id").write
+    n = write_parallelism(rows.sparkSession)
+    (rows.repartitionByRange(n, "day", "id").sortWithinPartitions("day", "id").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("date", "day").parquet(lake_root))
