@@ -17,9 +17,14 @@ from tagtide.functions.time import month_start
 
 
 def distinct_pushes(events: DataFrame, columns: tuple[str, ...] = ("repo_name", "created_at")) -> DataFrame:
-    """One row per distinct push ``event_id``; exactly repeated rows count once."""
+    """One row per distinct push ``event_id``; exactly repeated rows count once.
+
+    Rows sharing an ``event_id`` are copies, so a ``distinct`` over the needed
+    columns is a hash aggregate (map-side partial step, shuffle spread by the
+    event id) rather than a sort-based ``first()`` per id.
+    """
     cols = ["event_id", *columns]
-    return events.where(F.col("type") == PUSH_EVENT).select(*cols).dropDuplicates(["event_id"])
+    return events.where(F.col("type") == PUSH_EVENT).select(*cols).distinct()
 
 
 def repo_month_pushes(events: DataFrame) -> DataFrame:
