@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.functions.time import day
-from tagtide.operators.loading import new_rows
+from tagtide.operators.loading import new_rows_of_bounded_batch
 from tagtide.operators.validation import first_per_id, split_rejects, validate_messages_strict
 from tagtide.sinks.tables import write_load
 from tagtide.sources.tables import core, read_loads, stream_path
@@ -85,8 +85,9 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
                    rejects, load_id)
         earlier = read_loads(spark, target, exclude=load_id)
         existing = staging.select("id").unionByName(earlier.select("id"))
-        fresh = new_rows(_first_accepted(judged), existing)
-        write_load(core(fresh), target, load_id)
+        first = _first_accepted(judged).persist()
+        write_load(core(new_rows_of_bounded_batch(first, existing)), target, load_id)
+        first.unpersist()
 
     _drain(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     return read_loads(spark, target)
@@ -105,9 +106,10 @@ def stream_daily_question_counts(spark: SparkSession, source: str, seen: str, co
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = validate_messages_strict(batch, extra=("value",))
-        first = _first_accepted(judged).select("id", day("creation_date").alias("jour"))
+        first = _first_accepted(judged).select("id", day("creation_date").alias("jour")).persist()
         known = state.read_before(spark, seen, SEEN_SCHEMA, batch_id)
-        state.write_batch(new_rows(first, known), seen, batch_id)
+        state.write_batch(new_rows_of_bounded_batch(first, known), seen, batch_id)
+        first.unpersist()
         added = spark.read.parquet(seen).where(F.col("batch_id") == batch_id).select("id", "jour")
         delta = added.groupBy("jour").agg(F.count(F.lit(1)).cast("bigint").alias("nombre_questions"))
         prev = state.latest_version(spark, counts, DAY_COUNT_SCHEMA, batch_id)
