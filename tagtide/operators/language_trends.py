@@ -189,3 +189,42 @@ def source_coverage_monthly(questions_with_origin: DataFrame, langs: Iterable[st
         F.count_if(F.col("origin") == "lake").alias("lake_rows"),
         F.count_if(F.col("tags").isNull() | (F.col("tags") == "")).alias("untagged_rows"),
         F.count_if(~has_lang).alias("no_language_rows"))
+
+
+def language_rank_yearly(yearly: DataFrame) -> DataFrame:
+    """Each language's rank per year (by occurrences, then name) beside its rank the year before.
+
+    ``rank_change`` is positive when a language climbed; NULL in its first year.
+    Windows are per year and hold at most one row per language.
+    """
+    y = yearly.where(F.col("annee").isNotNull())
+    w = Window.partitionBy("annee").orderBy(F.col("nombre_questions").desc(), F.col("langage").asc())
+    ranked = y.withColumn("rank", F.row_number().over(w).cast("int"))
+    prev = ranked.select(F.col("langage").alias("_l"), (F.col("annee") + 1).alias("_a"),
+                         F.col("rank").alias("previous_rank"))
+    j = ranked.join(prev, (F.col("langage") == F.col("_l")) & (F.col("annee") == F.col("_a")), "left")
+    return j.select("annee", "langage", "nombre_questions", "rank", "previous_rank",
+                    (F.col("previous_rank") - F.col("rank")).cast("int").alias("rank_change"))
+
+
+def push_question_lead_lag(compare: DataFrame, max_lag: int = 6, min_points: int = 6) -> DataFrame:
+    """Correlation of monthly questions with pushes ``lag`` months later, per language.
+
+    Case variants of a push language are summed per month first.  A positive
+    lag with a high correlation means questions run ahead of code activity; a
+    negative one, that code leads.  The push side is repeated once per lag (a
+    fixed, small factor) and joined back on ``(langage, mois)``.
+    """
+    q = (compare.where(F.col("nombre_questions").isNotNull() & F.col("mois").isNotNull())
+         .select("mois", "langage", F.col("nombre_questions").cast("double").alias("x")).distinct())
+    p = (compare.where(F.col("nb_push").isNotNull() & F.col("mois").isNotNull() & F.col("langage").isNotNull())
+         .groupBy("mois", "langage").agg(F.sum("nb_push").cast("double").alias("y")))
+    shifted = p.select("langage", "y", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"),
+                       F.col("mois").alias("_pm"))
+    shifted = shifted.select("langage", "y", "lag", F.add_months("_pm", -F.col("lag")).alias("mois"))
+    g = q.join(shifted, ["langage", "mois"]).groupBy("langage", "lag").agg(
+        F.count(F.lit(1)).alias("points"), F.covar_pop("x", "y").alias("_c"),
+        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
+    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.try_divide(F.col("_c"), F.sqrt(F.col("_vx") * F.col("_vy"))))
+    return g.where(F.col("points") >= min_points).select(
+        "langage", F.col("lag").cast("int"), "points", r.cast("double").alias("correlation"))

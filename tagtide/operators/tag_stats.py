@@ -87,3 +87,31 @@ def tag_quality_audit(sources: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.unpivot("source", list(_ISSUES), "issue", "rows").select(
         "source", "issue", F.col("rows").cast("bigint"))
+
+
+def rising_tags(questions: DataFrame, months: int = 12, min_prior: int = 10, k: int = 20) -> DataFrame:
+    """The ``k`` tags whose occurrences grew most between two consecutive ``months``-month windows.
+
+    The windows end with the last month holding questions (a scalar subquery).
+    Tags need ``min_prior`` occurrences in the earlier window, so a handful of
+    new rows cannot rank first.  A top-k report: the limit is the feature.
+    """
+    from pyspark.sql import Window
+
+    from tagtide.functions.time import month_start
+
+    q = questions.where(F.col("creation_date").isNotNull())
+    m = month_start("creation_date")
+    last = q.select(F.max(m)).scalar()
+    recent_from = F.add_months(last, -(months - 1))
+    prior_from = F.add_months(last, -(2 * months - 1))
+    t = (q.where(m >= prior_from).select(m.alias("m"), F.explode(tag_list("tags")).alias("tag"))
+         .where(F.col("tag") != ""))
+    g = t.groupBy("tag").agg(F.count_if(F.col("m") >= recent_from).alias("recent"),
+                             F.count_if(F.col("m") < recent_from).alias("prior"))
+    g = g.where(F.col("prior") >= min_prior).withColumn("growth", (F.col("recent") / F.col("prior")).cast("double"))
+    # orderBy + limit is planned as a per-partition top-k merged at the end, so
+    # only k rows per task travel; ranking those k rows is then trivial.
+    top = g.orderBy(F.col("growth").desc(), F.col("tag").asc()).limit(k)
+    w = Window.orderBy(F.col("growth").desc(), F.col("tag").asc())
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "tag", "prior", "recent", "growth")

@@ -226,8 +226,26 @@ def language_volume_changepoints(spark: SparkSession, root: str) -> DataFrame:
     return trends.language_volume_changepoints(_union(spark, root), FOCUS_LANGUAGES)
 
 
+def language_rank_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly rank of each language and its change from the year before."""
+    _start(spark)
+    return language_trends.language_rank_yearly(marts.yearly_language_counts(_union(spark, root)))
+
+
+def push_question_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, correlation of monthly questions with pushes shifted by -6..6 months."""
+    _start(spark)
+    return language_trends.push_question_lead_lag(_compare(spark, root))
+
+
 # Tags.
 
+def rising_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty tags that grew most over the last twelve months against the twelve before."""
+    _start(spark)
+    return tag_stats.rising_tags(_union(spark, root))
+
+
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     _start(spark)
     return tag_stats.tag_first_seen(_union(spark, root))

@@ -185,3 +185,41 @@ def test_build_marts_tables_match_their_statements(spark):
     from tagtide.plans.marts import MODEL_TABLES
     for query, table in MODEL_TABLES.items():
         assert got[table] == con.execute(f"SELECT count(*) FROM ({ORACLE_SQL[query]})").fetchone()[0], table
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_lead_lag_matches_brute_force(spark, root):
+    path = table_root(root)
+    rows = duck(path).execute(ORACLE_SQL["compare_push_activity"]).fetchall()
+    q, p = {}, defaultdict(float)
+    for mois, lang, n, pushes in rows:
+        if mois is None:
+            continue
+        if n is not None:
+            q[(lang, mois)] = float(n)
+        if pushes is not None and lang is not None:
+            p[(lang, mois)] += float(pushes)
+
+    def shift(d, k):
+        y, m = d.year, d.month - 1 + k
+        return d.replace(year=y + m // 12, month=m % 12 + 1)
+
+    want = {}
+    for lang in {lang for lang, _ in q}:
+        for lag in range(-6, 7):
+            pts = [(x, p[(lang, shift(m, lag))]) for (lg, m), x in q.items()
+                   if lg == lang and (lang, shift(m, lag)) in p]
+            if len(pts) < 6:
+                continue
+            xs, ys = np.array([a for a, _ in pts]), np.array([b for _, b in pts])
+            corr = None if xs.var() == 0 or ys.var() == 0 else float(np.corrcoef(xs, ys)[0, 1])
+            want[(lang, lag)] = (len(pts), corr)
+    got = {(r["langage"], r["lag"]): (r["points"], r["correlation"])
+           for r in catalog.push_question_lead_lag(spark, path).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, corr) in want.items():
+        assert got[key][0] == n
+        if corr is None:
+            assert got[key][1] is None
+        else:
+            assert math.isclose(got[key][1], corr, rel_tol=1e-9, abs_tol=1e-12), key
