@@ -16,9 +16,24 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# A JSON string placed after the parsed text; it cannot be confused with data.
+_END = "\u0000end-of-value\u0000"
+
+
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text; NULL when it is not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """VARIANT of a text holding exactly one JSON value; NULL otherwise.
+
+    ``try_parse_json`` stops after the first complete value and ignores the
+    rest, so ``{"a":1}{"b":2}`` or ``{"a":1}]`` would pass.  Parsing
+    ``[text, END]`` instead, the text is one value exactly when the array's
+    second element is the END marker and there is no third: trailing content
+    either breaks the parse or pushes the marker out of place.  Still one parse.
+    """
+    end_json = '"\\u0000end-of-value\\u0000"'
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("," + end_json + "]")))
+    marker = F.try_variant_get(wrapped, "$[1]", "string")
+    single = (marker == F.lit(_END)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(F.coalesce(single, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def field(v: str | Column, key: str) -> Column:

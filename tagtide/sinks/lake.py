@@ -66,9 +66,17 @@ def export_day(staging: DataFrame, lake_root: str, d: _dt.date) -> DataFrame:
 
 
 def export_days(staging: DataFrame, lake_root: str, days: DataFrame) -> None:
-    """Re-export every day listed in ``days`` (a ``day`` column) from staging in one write."""
-    rows = with_layout(staging.where(F.col("creation_date").isNotNull()))
-    rows = rows.join(days.select("day").distinct(), "day", "left_semi")
+    """Re-export every day listed in ``days`` (a ``day`` column) from staging in one write.
+
+    The earliest and latest listed day bound the staging scan (pushed to
+    Parquet), and a semi join on the distinct days keeps exactly those days.
+    """
+    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
+    lo, hi = wanted.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return
+    span = (F.col("creation_date") >= start_of(lo)) & (F.col("creation_date") < start_of(hi + _dt.timedelta(days=1)))
+    rows = with_layout(staging.where(span)).join(wanted, "day", "left_semi")
     if not rows.isEmpty():
         write_days(rows, lake_root)
 

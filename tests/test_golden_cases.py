@@ -226,3 +226,14 @@ def test_backfill_resumes_and_never_inserts_twice(spark):
     again = {r["tag"] for r in loads.backfill(spark, pages, stored, **paths).collect()}
     assert again == {"java", "rust"}
     assert read_loads(spark, paths["appended"]).count() == 5
+
+
+def test_only_one_whole_object_is_parsed(spark):
+    # Made-up message values for the test: one good object and several that are not one JSON object.
+    good = '{"question_id":1,"title":"a","creation_date":1700000000,"tags":["go"],"score":0,"answer_count":0}'
+    values = [good, good + good, good + "]", good + ',"x"', "[" + good + "]", good[:-5], "", '"text"']
+    msgs = spark.createDataFrame(
+        [(f"m{i}", ts(2026, 1, 1), 1, ts(2026, 1, 1), v) for i, v in enumerate(values)],
+        "message_id string, publish_time timestamp, delivery_attempt int, received_at timestamp, value string")
+    judged = {r["message_id"]: r["reject_reason"] for r in validate_messages_strict(msgs).collect()}
+    assert judged == {"m0": None, **{f"m{i}": "malformed" for i in range(1, len(values))}}
