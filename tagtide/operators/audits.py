@@ -74,7 +74,7 @@ def page_fetch_audit(pages: DataFrame) -> DataFrame:
 def message_redelivery_report(messages: DataFrame) -> DataFrame:
     """Per question id: deliveries, distinct message ids, distinct versions and first/last receipt."""
     d = messages.withColumn("_v", J.parse("value"))
-    d = d.where(J.is_object("_v")).withColumn("question_id", J.get_long("_v", "question_id")) \
+    d = d.where(J.is_object("_v", J.DOC)).withColumn("question_id", J.get_long("_v", "question_id", J.DOC)) \
         .where(F.col("question_id").isNotNull())
     return d.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("message_id").alias("messages"),

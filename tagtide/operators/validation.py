@@ -25,9 +25,9 @@ LENIENT_REASONS = ("bad_type", "null_id", "null_date", "null_tags", "null_tag",
 _INTEGER_KEYS = ("question_id", "creation_date", "score", "answer_count")
 
 
-def _kinds(df: DataFrame, v: str) -> DataFrame:
+def _kinds(df: DataFrame, v: str, root: str) -> DataFrame:
     for k in ITEM_KEYS:
-        df = df.withColumn(f"_k_{k}", J.kind(v, k))
+        df = df.withColumn(f"_k_{k}", J.kind(v, k, root))
     return df
 
 
@@ -52,15 +52,10 @@ def _reason(pairs: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _typed(v: str) -> dict[str, Column]:
-    return {
-        "question_id": F.try_variant_get(v, "$.question_id", "bigint"),
-        "title": F.try_variant_get(v, "$.title", "string"),
-        "creation_date": F.try_variant_get(v, "$.creation_date", "bigint"),
-        "tags": F.try_variant_get(v, "$.tags", "array<string>"),
-        "score": F.try_variant_get(v, "$.score", "bigint"),
-        "answer_count": F.try_variant_get(v, "$.answer_count", "bigint"),
-    }
+def _typed(v: str, root: str) -> dict[str, Column]:
+    types = {"question_id": "bigint", "title": "string", "creation_date": "bigint", "tags": "array<string>",
+             "score": "bigint", "answer_count": "bigint"}
+    return {k: J.get(v, k, t, root) for k, t in types.items()}
 
 
 def _finish(df: DataFrame, core: dict[str, Column], keep: Sequence[str]) -> DataFrame:
@@ -71,8 +66,8 @@ def _finish(df: DataFrame, core: dict[str, Column], keep: Sequence[str]) -> Data
     return df.select(*cols)
 
 
-def strict_rule(df: DataFrame, v: str, keep: Sequence[str]) -> DataFrame:
-    """The daily load's rule over a VARIANT column ``v``.
+def strict_rule(df: DataFrame, v: str, keep: Sequence[str], root: str = J.ITEM) -> DataFrame:
+    """The daily load's rule over a VARIANT column ``v`` (its value at path ``root``).
 
     First failing check: malformed (not one JSON object), missing_keys, bad_type,
     null_id, null_date, bad_date (epoch outside years 1-9999).  Accepted rows get
@@ -80,13 +75,13 @@ def strict_rule(df: DataFrame, v: str, keep: Sequence[str]) -> DataFrame:
     null gives NULL) and counts kept NULL when null.  Rejected rows get NULL core
     columns.  ``keep`` lists input columns carried through.
     """
-    d = _kinds(df, v)
-    t = _typed(v)
+    d = _kinds(df, v, root)
+    t = _typed(v, root)
     missing = F.lit(False)
     for k in ITEM_KEYS:
         missing = missing | F.col(f"_k_{k}").isNull()
     reason = _reason([
-        ("malformed", ~J.is_object(v)),
+        ("malformed", ~J.is_object(v, root)),
         ("missing_keys", missing),
         ("bad_type", _wrong_type()),
         ("null_id", F.col("_k_question_id") == "VOID"),
@@ -106,8 +101,8 @@ def strict_rule(df: DataFrame, v: str, keep: Sequence[str]) -> DataFrame:
 
 
 def lenient_rule(df: DataFrame, v: str, keep: Sequence[str],
-                 start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:
-    """The backfill's rule over a VARIANT column ``v``.
+                 start=BACKFILL_START, end=BACKFILL_END, root: str = J.ITEM) -> DataFrame:
+    """The backfill's rule over a VARIANT column ``v`` (its value at path ``root``).
 
     First failing check: bad_type, null_id (absent or null), null_date (absent or
     null), null_tags (explicit null), null_tag (a null element), bad_date, and
@@ -115,8 +110,8 @@ def lenient_rule(df: DataFrame, v: str, keep: Sequence[str],
     tags give '', absent score or answer_count give 0, absent title gives NULL;
     explicit null counts stay NULL.
     """
-    d = _kinds(df, v)
-    t = _typed(v)
+    d = _kinds(df, v, root)
+    t = _typed(v, root)
     ts = epoch_to_ts(t["creation_date"])
     reason = _reason([
         ("bad_type", _wrong_type()),
@@ -150,7 +145,7 @@ def validate_messages_strict(messages: DataFrame, extra: Sequence[str] = ()) ->
     columns (the raw ``value`` for quarantine, ``publish_time`` for lag reports).
     """
     d = messages.withColumn("_v", J.parse("value"))
-    return strict_rule(d, "_v", ["message_id", "delivery_attempt", "received_at", *extra])
+    return strict_rule(d, "_v", ["message_id", "delivery_attempt", "received_at", *extra], root=J.DOC)
 
 
 def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,14 +18,15 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """
     v = J.parse(value)
     d = messages.withColumn("_v", v)
+    r = J.DOC
     return d.select(
         "message_id", "delivery_attempt", "received_at",
-        J.is_object("_v").alias("parsed"),
-        J.as_object_keys("_v").alias("keys"),
-        J.get_long("_v", "question_id").alias("question_id"),
-        J.get_string("_v", "title").alias("title"),
-        J.get_long("_v", "creation_date").alias("creation_date"),
-        J.get_string_list("_v", "tags").alias("tags"),
-        J.get_long("_v", "score").alias("score"),
-        J.get_long("_v", "answer_count").alias("answer_count"),
+        J.is_object("_v", r).alias("parsed"),
+        J.as_object_keys("_v", r).alias("keys"),
+        J.get_long("_v", "question_id", r).alias("question_id"),
+        J.get_string("_v", "title", r).alias("title"),
+        J.get_long("_v", "creation_date", r).alias("creation_date"),
+        J.get_string_list("_v", "tags", r).alias("tags"),
+        J.get_long("_v", "score", r).alias("score"),
+        J.get_long("_v", "answer_count", r).alias("answer_count"),
     )

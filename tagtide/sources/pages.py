@@ -17,10 +17,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     v = J.parse("body")
     return (pages
             .withColumn("_v", v)
-            .withColumn("items", F.when(F.col("status") == 200, F.try_variant_get("_v", "$.items", "array<variant>")))
+            .withColumn("items", F.when(F.col("status") == 200, J.get("_v", "items", "array<variant>", J.DOC)))
             .withColumn("ok", F.col("items").isNotNull())
-            .withColumn("has_more", F.when(F.col("ok"), J.get_boolean("_v", "has_more")))
-            .withColumn("quota_remaining", F.when(F.col("ok"), J.get_long("_v", "quota_remaining")))
+            .withColumn("has_more", F.when(F.col("ok"), J.get_boolean("_v", "has_more", J.DOC)))
+            .withColumn("quota_remaining", F.when(F.col("ok"), J.get_long("_v", "quota_remaining", J.DOC)))
             .drop("_v"))
 
 

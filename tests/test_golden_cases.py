@@ -147,7 +147,7 @@ def test_lenient_rule_outcomes(spark, load_case):
     msgs, _ = load_case
     d = msgs.withColumn("v", J.parse("value"))
     judged = {r["message_id"]: r for r in lenient_rule(
-        d, "v", ["message_id"], ts(2026, 1, 1), ts(2026, 12, 31)).collect()}
+        d, "v", ["message_id"], ts(2026, 1, 1), ts(2026, 12, 31), root=J.DOC).collect()}
     assert judged["m3"]["reject_reason"] is None
     assert (judged["m3"]["tags"], judged["m3"]["score"], judged["m3"]["answer_count"]) == ("", 0, 0)
     assert judged["m8"]["reject_reason"] == "null_tags"
