@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import json as J
+from tagtide.functions.rows import evaluate_once
 from tagtide.functions.tags import is_brace, repair_brace
 from tagtide.functions.time import day
 from tagtide.sources.pages import parse_pages
@@ -74,8 +75,9 @@ def page_fetch_audit(pages: DataFrame) -> DataFrame:
 def message_redelivery_report(messages: DataFrame) -> DataFrame:
     """Per question id: deliveries, distinct message ids, distinct versions and first/last receipt."""
     d = messages.withColumn("_v", J.parse("value"))
-    d = d.where(J.is_object("_v", J.DOC)).withColumn("question_id", J.get_long("_v", "question_id", J.DOC)) \
-        .where(F.col("question_id").isNotNull())
+    d = evaluate_once(d.select("message_id", "value", "received_at",
+                               J.get_long("_v", "question_id", J.DOC).alias("question_id")))
+    d = d.where(F.col("question_id").isNotNull())
     return d.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("message_id").alias("messages"),
         F.count_distinct("value").alias("versions"),

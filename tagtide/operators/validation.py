@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtide.config import BACKFILL_END, BACKFILL_START, CORE_COLUMNS, ITEM_KEYS
 from tagtide.functions import json as J
+from tagtide.functions.rows import evaluate_once
 from tagtide.functions.tags import join_tags
 from tagtide.functions.time import epoch_in_range, epoch_to_ts, start_of
 
@@ -59,11 +60,16 @@ def _typed(v: str, root: str) -> dict[str, Column]:
 
 
 def _finish(df: DataFrame, core: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+    """The judged rows; later filters on ``reject_reason`` must not re-run the rule.
+
+    ``evaluate_once`` keeps such filters above the judgement, which would
+    otherwise be substituted into them, JSON parse included.
+    """
     ok = F.col("reject_reason").isNull()
     cols = [F.col(c) for c in keep]
     cols += [F.when(ok, core[c]).alias(c) for c in CORE_COLUMNS]
     cols.append(F.col("reject_reason"))
-    return df.select(*cols)
+    return evaluate_once(df.select(*cols))
 
 
 def strict_rule(df: DataFrame, v: str, keep: Sequence[str], root: str = J.ITEM) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import json as J
+from tagtide.functions.rows import evaluate_once
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -14,14 +15,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is ok when its status is 200 and its body is a JSON object holding an
     items array.  Empty, error and truncated bodies are not ok and raise nothing.
     """
-    v = J.parse("body")
-    return (pages
-            .withColumn("_v", v)
-            .withColumn("items", F.when(F.col("status") == 200, J.get("_v", "items", "array<variant>", J.DOC)))
-            .withColumn("ok", F.col("items").isNotNull())
-            .withColumn("has_more", F.when(F.col("ok"), J.get_boolean("_v", "has_more", J.DOC)))
-            .withColumn("quota_remaining", F.when(F.col("ok"), J.get_long("_v", "quota_remaining", J.DOC)))
-            .drop("_v"))
+    parsed = (pages
+              .withColumn("_v", J.parse("body"))
+              .withColumn("items", F.when(F.col("status") == 200, J.get("_v", "items", "array<variant>", J.DOC)))
+              .withColumn("ok", F.col("items").isNotNull())
+              .withColumn("has_more", F.when(F.col("ok"), J.get_boolean("_v", "has_more", J.DOC)))
+              .withColumn("quota_remaining", F.when(F.col("ok"), J.get_long("_v", "quota_remaining", J.DOC)))
+              .drop("_v"))
+    # Filters on ``ok`` must not repeat the parse of the body.
+    return evaluate_once(parsed)
 
 
 def flatten_pages(pages: DataFrame, keep_variant: bool = False) -> DataFrame:
