@@ -72,10 +72,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out = _both_ways(edges, "questions")
-    totals = out.groupBy("u").agg(F.sum("w").alias("w_total"))
-    trans = out.join(totals, "u").select("u", "v", (F.col("w") / F.col("w_total")).alias("p")).checkpoint()
-    nodes = totals.select(F.col("u").alias("node")).checkpoint()
-    n = nodes.count()
+    # The edge list comes from a large aggregation; it is cut once here and
+    # every later use (totals, node count, start vector) reads the checkpoint.
+    trans = (out.join(out.groupBy("u").agg(F.sum("w").alias("w_total")), "u")
+             .select("u", "v", "w", (F.col("w") / F.col("w_total")).alias("p")).checkpoint())
+    totals = trans.groupBy("u").agg(F.sum("w").alias("w_total")).checkpoint()
+    trans = trans.select("u", "v", "p")
+    n = totals.count()
+    if n == 0:
+        return totals.select(F.col("u").alias("tag"), F.lit(None).cast("double").alias("rank"))
     broadcast_ranks = n <= broadcast_limit
     base = (1.0 - damping) / n
     # Start from the walk's own stationary law (rank in proportion to W(u)),

@@ -134,11 +134,13 @@ def score_answer_stats_by_language(questions: DataFrame, langs: Iterable[str] =
 
 
 def approx_distinct_questions_per_language_month(questions: DataFrame, langs: Iterable[str] = LANGUAGES,
-                                                 rsd: float = 0.01) -> DataFrame:
+                                                 rsd: float = 0.005) -> DataFrame:
     """Distinct question ids per month and language by HyperLogLog++.
 
     The sketch is mergeable, so partial aggregation works for any group size
-    and a question stored twice counts once.
+    and a question stored twice counts once.  A relative standard error of
+    0.5% puts a 2% error bound four standard errors out, so even months with
+    millions of distinct questions stay within it.
     """
     c = language_carriers(questions.where(F.col("creation_date").isNotNull()), langs)
     return c.groupBy(month_start("creation_date").alias("mois"), "langage").agg(
