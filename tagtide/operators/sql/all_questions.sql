@@ -1,4 +1,4 @@
--- all_questions: reference statement in DuckDB SQL over views named like the tables.
+-- all_questions: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH aq AS (
     SELECT id, title, creation_date AT TIME ZONE 'UTC' AS creation_date, tags, score, answer_count
     FROM question_history

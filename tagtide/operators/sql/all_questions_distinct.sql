@@ -1,4 +1,4 @@
--- all_questions_distinct: reference statement in DuckDB SQL over views named like the tables.
+-- all_questions_distinct: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH h AS (
     SELECT id, title, creation_date AT TIME ZONE 'UTC' AS creation_date, tags, score, answer_count
     FROM question_history WHERE creation_date >= TIMESTAMPTZ '2008-01-01 00:00:00+00'

@@ -1,4 +1,4 @@
--- backfill_tags: reference statement in DuckDB SQL over views named like the tables.
+-- backfill_tags: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH work AS (
     SELECT * FROM api_pages WHERE tag IS NOT NULL AND tag NOT IN (SELECT tag FROM backfill_ledger)
 ),

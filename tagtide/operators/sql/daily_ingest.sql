@@ -1,4 +1,4 @@
--- daily_ingest: reference statement in DuckDB SQL over views named like the tables.
+-- daily_ingest: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH pg AS (
     SELECT * FROM api_pages WHERE tag IS NULL AND CASE WHEN status = 200 AND json_valid(body) THEN coalesce(json_type(body, '$.items') = 'ARRAY', false) ELSE false END
 ),

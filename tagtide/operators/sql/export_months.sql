@@ -1,4 +1,4 @@
--- export_months: reference statement in DuckDB SQL over views named like the tables.
+-- export_months: the expected rows, stated in DuckDB SQL over views named like the tables.
 SELECT CAST(date_trunc('month', creation_date AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS rows,
        count(DISTINCT CAST(creation_date AT TIME ZONE 'UTC' AS DATE)) AS days
 FROM staging_questions

@@ -1,4 +1,4 @@
--- history_lake_overlap: reference statement in DuckDB SQL over views named like the tables.
+-- history_lake_overlap: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH h AS (
     SELECT id, creation_date, tags FROM question_history
     WHERE creation_date >= TIMESTAMPTZ '2008-01-01 00:00:00+00'

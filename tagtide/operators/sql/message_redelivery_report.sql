@@ -1,4 +1,4 @@
--- message_redelivery_report: reference statement in DuckDB SQL over views named like the tables.
+-- message_redelivery_report: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH m AS (
     SELECT message_id, received_at AT TIME ZONE 'UTC' AS received_at, value AS v, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS obj
     FROM queue_messages

@@ -1,4 +1,4 @@
--- monthly_active_repos_by_language: reference statement in DuckDB SQL over views named like the tables.
+-- monthly_active_repos_by_language: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH p AS (
     SELECT DISTINCT event_id, repo_name, actor_id, created_at AT TIME ZONE 'UTC' AS created_at
     FROM push_events WHERE type = 'PushEvent'

@@ -1,4 +1,4 @@
--- page_fetch_audit: reference statement in DuckDB SQL over views named like the tables.
+-- page_fetch_audit: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH p AS (
     SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN coalesce(json_type(body, '$.items') = 'ARRAY', false) ELSE false END AS ok FROM api_pages
 ),

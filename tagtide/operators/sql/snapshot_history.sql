@@ -1,4 +1,4 @@
--- snapshot_history: reference statement in DuckDB SQL over views named like the tables.
+-- snapshot_history: the expected rows, stated in DuckDB SQL over views named like the tables.
 SELECT id, title, creation_date AT TIME ZONE 'UTC' AS creation_date, tags, answer_count, comment_count,
        favorite_count, score, accepted_answer_id, last_activity_date AT TIME ZONE 'UTC' AS last_activity_date
 FROM question_history

@@ -1,4 +1,4 @@
--- source_coverage_monthly: reference statement in DuckDB SQL over views named like the tables.
+-- source_coverage_monthly: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH aq AS (
     SELECT creation_date AT TIME ZONE 'UTC' AS creation_date, tags, 'history' AS origin
     FROM question_history WHERE creation_date >= TIMESTAMPTZ '2008-01-01 00:00:00+00'

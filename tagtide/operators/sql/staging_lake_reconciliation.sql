@@ -1,4 +1,4 @@
--- staging_lake_reconciliation: reference statement in DuckDB SQL over views named like the tables.
+-- staging_lake_reconciliation: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH s AS (
     SELECT DISTINCT id, CAST(creation_date AT TIME ZONE 'UTC' AS DATE) AS day FROM staging_questions
     WHERE creation_date IS NOT NULL

@@ -1,4 +1,4 @@
--- tag_quality_audit: reference statement in DuckDB SQL over views named like the tables.
+-- tag_quality_audit: the expected rows, stated in DuckDB SQL over views named like the tables.
 WITH s AS (
     SELECT 'history' AS source, count_if(tags IS NULL) AS null_tags,
            count_if(tags = '') AS empty_tags,

@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB SQL) of what some queries return.
+"""Statements (DuckDB SQL) of the rows some queries return.
 
 The statements sit as ``.sql`` files beside the operators
 (``tagtide/operators/sql``), one per query and named after it.  Each reads

@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the same rows as DuckDB over the same tables."""
+"""Every query with a DuckDB statement returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ ROOTS = tuple(os.environ.get("TAGTIDE_TEST_ROOTS", "sf0.001,odd").split(","))
 
 @pytest.mark.parametrize("root", ROOTS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, name, root):
+def test_query_matches_its_sql_statement(spark, name, root):
     path = table_root(root)
     got = rows_of_spark(getattr(catalog, name)(spark, path))
     want = rows_of_duck(duck(path), ORACLE_SQL[name])
