@@ -21,12 +21,13 @@ from tagtide.config import FOCUS_LANGUAGES
 from tagtide.operators import audits, graph, language_trends, loading, marts, pushes, questions
 from tagtide.operators import regression, tag_stats, trends
 from tagtide.operators import validation
-from tagtide.plans import loads
+from tagtide.plans import history, loads
 from tagtide.plans.marts import MODEL_TABLES
 from tagtide.plans.marts import build_marts as _build_marts
 from tagtide.session import configure, new_run_dir, workspace
 from tagtide.sinks import lake as lake_sink
-from tagtide.sinks.tables import append, materialize
+from tagtide.sinks.messages import publish_messages as publish
+from tagtide.sinks.tables import materialize
 from tagtide.sources import tables as src
 from tagtide.sources.messages import decode_messages as _decode
 from tagtide.sources.pages import flatten_pages as _flatten
@@ -113,7 +114,7 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Create or replace the history table: questions created on or after 2008-01-01."""
     _start(spark)
     path = posixpath.join(warehouse(spark), "questions")
-    materialize(questions.select_history(src.read_history(spark, root)), path)
+    history.snapshot_history(src.read_history(spark, root), path)
     return spark.read.parquet(path)
 
 
@@ -414,8 +415,8 @@ def publish_messages(spark: SparkSession, root: str) -> DataFrame:
     _start(spark)
     folder = posixpath.join(new_run_dir(spark, "publish_messages"), "messages")
     pages = src.read_pages(spark, root).where(F.col("tag").isNull())
-    append(_flatten(pages).select("page_id", "position", F.col("item").alias("value")), folder)
-    return spark.read.parquet(folder)
+    publish(_flatten(pages), folder)
+    return spark.read.parquet(folder).select("page_id", "position", "value")
 
 
 def daily_ingest(spark: SparkSession, root: str) -> DataFrame:

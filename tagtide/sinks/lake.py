@@ -94,5 +94,10 @@ def export_months(staging: DataFrame, lake_root: str, start: _dt.date = EXPORT_S
 
 
 def manifest(rows: DataFrame) -> DataFrame:
+    """Months being exported, each with its rows and distinct days: ``month, rows, days``."""
+    return export_manifest(rows)
+
+
+def export_manifest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days"))

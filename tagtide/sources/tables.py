@@ -69,8 +69,30 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lake_questions")
 
 
-def read_staging(spark: SparkSession, root: str) -> DataFrame:
-    return core(read_table(spark, root, "staging_questions"))
+def read_staging(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Staging's core columns, optionally only ``start <= creation_date < end`` (pushed to the scan)."""
+    df = core(read_table(spark, root, "staging_questions"))
+    return _in_range(df, start, end)
+
+
+def read_staging_jdbc(spark: SparkSession, url: str, table: str, properties: dict, lower_id: int,
+                      upper_id: int, partitions: int, start=None, end=None) -> DataFrame:
+    """Staging read from a relational table, split into ``partitions`` id ranges read in parallel.
+
+    The time range filter is pushed into each range query.
+    """
+    df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties)
+    return _in_range(core(df), start, end)
+
+
+def _in_range(df: DataFrame, start, end) -> DataFrame:
+    from tagtide.functions.time import start_of
+    if start is not None:
+        df = df.where(F.col("creation_date") >= start_of(start))
+    if end is not None:
+        df = df.where(F.col("creation_date") < start_of(end))
+    return df
 
 
 def read_push_activity(spark: SparkSession, root: str) -> DataFrame:

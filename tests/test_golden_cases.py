@@ -237,3 +237,37 @@ def test_only_one_whole_object_is_parsed(spark):
         "message_id string, publish_time timestamp, delivery_attempt int, received_at timestamp, value string")
     judged = {r["message_id"]: r["reject_reason"] for r in validate_messages_strict(msgs).collect()}
     assert judged == {"m0": None, **{f"m{i}": "malformed" for i in range(1, len(values))}}
+
+
+def test_trailing_window_since_day_and_filter_tags(spark):
+    rows = [(1, ts(2026, 6, 16, 0, 0, 5)), (2, ts(2026, 6, 16, 0, 0, 4)), (3, ts(2026, 6, 17, 0, 0, 5)),
+            (4, ts(2026, 6, 17, 0, 0, 6)), (5, None)]
+    q = spark.createDataFrame(rows, "id bigint, creation_date timestamp")
+    window = questions.trailing_window(q, ts(2026, 6, 17, 0, 0, 5), newest_first=True)
+    assert [r["id"] for r in window.collect()] == [3, 1]
+    assert sorted(r["id"] for r in questions.since_day(q, dt.date(2026, 6, 17)).collect()) == [3, 4]
+    tagged = spark.createDataFrame([("c",), ("c++",), ("python",), ("python-3.x",), ("Python",), (" python",)],
+                                   "tag string")
+    assert sorted(r["tag"] for r in questions.filter_tags(tagged, ["c", "python"]).collect()) == ["c", "python"]
+    assert [r["tag"] for r in questions.filter_tags(tagged, "c").collect()] == ["c"]
+
+
+def test_insert_new_is_idempotent_per_load(spark, load_case):
+    msgs, staging = load_case
+    accepted = validate_messages_strict(msgs, extra=("value",)).where(F.col("reject_reason").isNull())
+    appended = os.path.join(tempfile.mkdtemp(prefix="insert-", dir="/tmp"), "staging")
+    assert loads.insert_new(spark, accepted, staging, appended, ["received_at", "value"], "load-a") == 3
+    assert loads.insert_new(spark, accepted, staging, appended, ["received_at", "value"], "load-a") == 3
+    assert loads.insert_new(spark, accepted, staging, appended, ["received_at", "value"], "load-b") == 0
+    assert sorted(r["id"] for r in read_loads(spark, appended).collect()) == [101, 103, 105]
+
+
+def test_publish_writes_one_message_per_item(spark):
+    from tagtide.sinks.messages import publish_messages
+    from tagtide.sources.pages import flatten_pages
+    pages = spark.createDataFrame(BACKFILL_PAGES, "page_id bigint, run_id bigint, tag string, page int, status int, "
+                                                  "fetched_at timestamp, body string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="publish-", dir="/tmp"), "messages")
+    # Seven items: 200, 201, 202, 203, 202 again (under r), 204 and 205.
+    assert publish_messages(flatten_pages(pages), folder) == 7
+    assert spark.read.parquet(folder).select("message_id").distinct().count() == 7
