@@ -33,7 +33,7 @@ def language_month_grid(monthly: DataFrame, start: _dt.date) -> DataFrame:
 
 
 def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date = _dt.date(2008, 1, 1),
-                                 seed: int = 7) -> DataFrame:
+                                 seed: int = 7, init_mode: str = "k-means||") -> DataFrame:
     """Cluster languages by the shape of their monthly curves with k-means.
 
     Each curve is smoothed by a centred 12-month mean (removing seasonality) and
@@ -61,7 +61,8 @@ def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date
     ensure_checkpoint_dir(monthly.sparkSession)
     vec = vec.checkpoint()
     n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    model = KMeans(k=max(1, min(k, n)), seed=seed, initMode=init_mode, featuresCol="features",
+                   predictionCol="cluster").fit(vec)
     out = model.transform(vec).join(trend, "langage", "left")
     return out.select("langage", F.col("cluster").cast("int"), F.col("peak_k").cast("int").alias("peak_month_index"),
                       F.col("trend").cast("double"))
