@@ -134,13 +134,14 @@ def score_answer_stats_by_language(questions: DataFrame, langs: Iterable[str] =
 
 
 def approx_distinct_questions_per_language_month(questions: DataFrame, langs: Iterable[str] = LANGUAGES,
-                                                 rsd: float = 0.005) -> DataFrame:
+                                                 rsd: float = 0.007) -> DataFrame:
     """Distinct question ids per month and language by HyperLogLog++.
 
     The sketch is mergeable, so partial aggregation works for any group size
-    and a question stored twice counts once.  A relative standard error of
-    0.5% puts a 2% error bound four standard errors out, so even months with
-    millions of distinct questions stay within it.
+    and a question stored twice counts once; each map task ships one small
+    sketch per group instead of its distinct ids.  ``rsd=0.007`` gives 2^15
+    registers, an actual standard error near 0.57%, so a 2% bound sits about
+    3.5 standard errors out even for months with millions of questions.
     """
     c = language_carriers(questions.where(F.col("creation_date").isNotNull()), langs)
     return c.groupBy(month_start("creation_date").alias("mois"), "langage").agg(

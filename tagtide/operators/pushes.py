@@ -108,10 +108,11 @@ def top_pushed_repos_per_month(events: DataFrame, k: int = 10) -> DataFrame:
             .select("mois", F.col("rank").cast("int"), "repo_name", "pushes"))
 
 
-def approx_distinct_pushers_per_month(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_pushers_per_month(events: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Exact distinct pushes and HyperLogLog++ distinct pushing accounts per month.
 
-    A relative standard error of 0.5% keeps estimates within 2% with a wide margin.
+    ``rsd=0.007`` (2^15 registers, about 0.57% standard error) keeps estimates
+    within 2% with a margin of about 3.5 standard errors.
     """
     p = distinct_pushes(events, ("actor_id", "created_at"))
     return p.groupBy(month_start("created_at").alias("mois")).agg(
