@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.config import CORE_COLUMNS
 
 CORE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
