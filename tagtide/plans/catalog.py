@@ -40,6 +40,7 @@ def _start(spark: SparkSession) -> SparkSession:
 
 
 def warehouse(spark: SparkSession) -> str:
+    """The folder holding the model tables this package replaces on each run."""
     return f"{workspace(spark)}/tagtide/warehouse"
 
 
@@ -119,26 +120,31 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_questions_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """History plus lake with one row per id, the lake copy with the smallest file name preferred."""
     _start(spark)
     return questions.all_questions_distinct(src.read_history(spark, root), src.read_lake(spark, root))
 
 
 def history_lake_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Ids both in the history snapshot and in the lake, with whether their copies agree."""
     _start(spark)
     return questions.history_lake_overlap(src.read_history(spark, root), src.read_lake(spark, root))
 
 
 def question_tag_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tag occurrence of every question in history plus lake."""
     _start(spark)
     return questions.question_tag_rows(_union(spark, root))
 
 
 def questions_tagged_between(spark: SparkSession, root: str) -> DataFrame:
+    """Questions created in the backfill window that carry at least one of the 58 languages."""
     _start(spark)
     return questions.tagged_between(_union(spark, root))
 
 
 def source_coverage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: rows from history and from the lake, untagged rows and rows without a tracked language."""
     _start(spark)
     q = questions.all_questions(src.read_history(spark, root), src.read_lake(spark, root), with_origin=True)
     return language_trends.source_coverage_monthly(q)
@@ -147,82 +153,98 @@ def source_coverage_monthly(spark: SparkSession, root: str) -> DataFrame:
 # Language series and their analyses.
 
 def yearly_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly occurrences of each of the 58 language tags."""
     _start(spark)
     return marts.yearly_language_counts(_union(spark, root))
 
 
 def language_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's share of its month's language-tag occurrences."""
     _start(spark)
     return language_trends.language_share_monthly(_monthly(spark, root))
 
 
 def language_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's monthly occurrences against the calendar month before."""
     _start(spark)
     return language_trends.language_month_over_month(_monthly(spark, root))
 
 
 def language_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """First, last and peak month of each language, its total and its last twelve months."""
     _start(spark)
     return language_trends.language_lifecycle(_monthly(spark, root))
 
 
 def top_languages_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most asked-about languages of each month."""
     _start(spark)
     return language_trends.top_languages_per_month(_monthly(spark, root))
 
 
 def python_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily python occurrences over all questions of the day, since 2017."""
     _start(spark)
     u = _union(spark, root)
     return language_trends.python_share_daily(marts.daily_volume(u), marts.daily_tag_volume(u))
 
 
 def focus_languages_before_after(spark: SparkSession, root: str) -> DataFrame:
+    """Focus-language occurrences in the year before and the year from 2022-11-30, and their ratio."""
     _start(spark)
     return language_trends.focus_languages_before_after(_union(spark, root))
 
 
 def score_answer_stats_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and language: questions, average score and the share left unanswered."""
     _start(spark)
     return language_trends.score_answer_stats_by_language(_union(spark, root))
 
 
 def language_correlation_questions_pushes(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, Pearson correlation of monthly questions and monthly pushes."""
     _start(spark)
     return language_trends.language_correlation(_compare(spark, root))
 
 
 def push_question_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Pushes per question for each month and language present on both sides."""
     _start(spark)
     return language_trends.push_question_ratio(_compare(spark, root))
 
 
 def approx_distinct_questions_per_language_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct questions per month and language, by HyperLogLog++."""
     _start(spark)
     return language_trends.approx_distinct_questions_per_language_month(_union(spark, root))
 
 
 def approx_score_quantiles_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of score per language."""
     _start(spark)
     return language_trends.approx_score_quantiles_by_language(_union(spark, root))
 
 
 def release_effect_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Level and slope change of monthly focus-language volume from December 2022, by least squares."""
     _start(spark)
     return regression.release_effect_regression(_union(spark, root))
 
 
 def language_trajectory_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Languages grouped by the shape of their monthly curves (k-means)."""
     _start(spark)
     return trends.language_trajectory_clusters(_monthly(spark, root))
 
 
 def question_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Six-month forecast of monthly occurrences per language from a log-linear trend."""
     _start(spark)
     return trends.question_volume_forecast(_monthly(spark, root))
 
 
 def language_volume_changepoints(spark: SparkSession, root: str) -> DataFrame:
+    """Days where a focus language's daily volume shifts regime."""
     _start(spark)
     return trends.language_volume_changepoints(_union(spark, root), FOCUS_LANGUAGES)
 
@@ -248,33 +270,39 @@ def rising_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each tag first appeared, by which question, and how many rows carry it."""
     _start(spark)
     return tag_stats.tag_first_seen(_union(spark, root))
 
 
 def approx_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The tags holding at least 1% of all tag occurrences, with their counts."""
     _start(spark)
     return tag_stats.top_tags(_union(spark, root))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Rows carrying each pair of tags together."""
     _start(spark)
     return tag_stats.tag_cooccurrence(_union(spark, root))
 
 
 def tag_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of tags linked by at least 20 co-occurring rows."""
     _start(spark)
     edges = graph.support_edges(tag_stats.tag_cooccurrence(_union(spark, root)))
     return graph.connected_components(edges)
 
 
 def tag_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of tags on the co-occurrence graph."""
     _start(spark)
     edges = graph.support_edges(tag_stats.tag_cooccurrence(_union(spark, root)))
     return graph.weighted_pagerank(edges)
 
 
 def tag_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored tag strings with each known defect, per source."""
     _start(spark)
     return tag_stats.tag_quality_audit({
         "history": src.read_history(spark, root),
@@ -284,6 +312,7 @@ def tag_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_brace_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Staging tags stored as '{a,b}' with their '|'-joined form."""
     _start(spark)
     return audits.repair_brace_tags(src.read_staging(spark, root))
 
@@ -291,43 +320,51 @@ def repair_brace_tags(spark: SparkSession, root: str) -> DataFrame:
 # Push activity.
 
 def monthly_push_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pushes per repository language, rebuilt from raw events."""
     _start(spark)
     return pushes.monthly_push_by_language(src.read_push_events(spark, root), src.read_repo_languages(spark, root))
 
 
 def push_activity_primary_language(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pushes per language, each repository credited to its largest language only."""
     _start(spark)
     return pushes.push_activity_primary_language(src.read_push_events(spark, root),
                                                  src.read_repo_languages(spark, root))
 
 
 def top_pushed_repos_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten repositories with the most pushes each month."""
     _start(spark)
     return pushes.top_pushed_repos_per_month(src.read_push_events(spark, root))
 
 
 def language_bytes_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories and bytes of code per repository language."""
     _start(spark)
     return pushes.language_bytes_totals(src.read_repo_languages(spark, root))
 
 
 def monthly_active_repos_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct repositories pushed per month and repository language."""
     _start(spark)
     return pushes.monthly_active_repos_by_language(src.read_push_events(spark, root),
                                                    src.read_repo_languages(spark, root))
 
 
 def repo_language_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the share of pushes whose repository has known languages."""
     _start(spark)
     return pushes.repo_language_coverage(src.read_push_events(spark, root), src.read_repo_languages(spark, root))
 
 
 def approx_distinct_pushers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Exact pushes and approximate distinct pushing accounts per month."""
     _start(spark)
     return pushes.approx_distinct_pushers_per_month(src.read_push_events(spark, root))
 
 
 def push_activity_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The hand-kept monthly push tally beside the one rebuilt from events."""
     _start(spark)
     built = pushes.monthly_push_by_language(src.read_push_events(spark, root), src.read_repo_languages(spark, root))
     return pushes.push_activity_reconciliation(src.read_push_activity(spark, root), built)
@@ -336,16 +373,19 @@ def push_activity_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # Lake and staging.
 
 def lake_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per lake month folder: files, rows, distinct ids and days, and extra copies."""
     _start(spark)
     return audits.lake_manifest(src.read_lake(spark, root))
 
 
 def lake_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Ids stored more than once in the lake, with their files and whether the copies agree."""
     _start(spark)
     return audits.lake_duplicates(src.read_lake(spark, root))
 
 
 def staging_lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: staging and lake ids, and ids missing from either side."""
     _start(spark)
     return audits.staging_lake_reconciliation(src.read_staging(spark, root), src.read_lake(spark, root))
 
@@ -378,22 +418,26 @@ def migrate_lake_layout(spark: SparkSession, root: str) -> DataFrame:
 # Pages and backfill.
 
 def flatten_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per question item of the landed API pages, with its JSON."""
     _start(spark)
     return _flatten(src.read_pages(spark, root)).select("page_id", "run_id", "tag", "page", "position", "item")
 
 
 def page_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch run and tag: pages, failures, unreadable bodies, items, paging end and quota."""
     _start(spark)
     return audits.page_fetch_audit(src.read_pages(spark, root))
 
 
 def pending_backfill_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags with landed backfill pages that the ledger does not list as finished."""
     _start(spark)
     return audits.pending_backfill_tags(src.read_pages(spark, root),
                                         src.read_ledger(spark, src.table_path(root, "backfill_ledger")))
 
 
 def validate_items_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Every backfill item judged by the lenient rule."""
     _start(spark)
     items = _flatten(src.read_pages(spark, root).where(F.col("tag").isNotNull()), keep_variant=True)
     return validation.lenient_rule(items, "item_v", ["page_id", "position"])
@@ -442,16 +486,19 @@ def _would_add(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every message, telling absent keys from nulls."""
     _start(spark)
     return _decode(src.read_messages(spark, root))
 
 
 def validate_messages_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Every message judged by the strict rule."""
     _start(spark)
     return _judged(spark, root)
 
 
 def first_version_per_question(spark: SparkSession, root: str) -> DataFrame:
+    """The first accepted version of each question in the message log."""
     _start(spark)
     accepted, _ = validation.split_rejects(_judged(spark, root, ("value",)))
     first = validation.first_per_id(accepted, ["received_at", "value"], carry=("message_id",))
@@ -460,21 +507,25 @@ def first_version_per_question(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """What one load of the whole log would receive, accept, reject, insert and find duplicated."""
     _start(spark)
     return loading.load_report(_judged(spark, root), src.read_staging(spark, root))
 
 
 def days_to_reexport(spark: SparkSession, root: str) -> DataFrame:
+    """Creation days whose lake folders a load of the log would have to rewrite."""
     _start(spark)
     return loading.days_to_reexport(_would_add(spark, root), src.read_lake(spark, root))
 
 
 def message_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per question: deliveries, message ids, distinct versions and first/last receipt."""
     _start(spark)
     return audits.message_redelivery_report(src.read_messages(spark, root))
 
 
 def ingest_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per publishing day: messages, median and maximum lag after creation, and late arrivals."""
     _start(spark)
     return audits.ingest_lag_daily(_judged(spark, root, ("publish_time",)))
 
@@ -491,6 +542,7 @@ def stream_load_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_question_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct new questions per creation day, from the message stream."""
     _start(spark)
     run = new_run_dir(spark, "stream_daily_question_counts")
     return msg_streams.stream_daily_question_counts(
@@ -499,6 +551,7 @@ def stream_daily_question_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of rejected messages per reason, from the message stream."""
     _start(spark)
     run = new_run_dir(spark, "stream_reject_counts")
     return msg_streams.stream_reject_counts(
@@ -507,6 +560,7 @@ def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_push_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each activity event passed on once, from the event stream."""
     _start(spark)
     run = new_run_dir(spark, "stream_dedup_push_events")
     return push_streams.stream_dedup_push_events(
@@ -514,6 +568,7 @@ def stream_dedup_push_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_push_counts_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Pushes per month and repository, maintained from the event stream."""
     _start(spark)
     run = new_run_dir(spark, "stream_push_counts_monthly")
     return push_streams.stream_push_counts_monthly(
