@@ -25,14 +25,17 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for job output, state and checkpoints.
 
     ``spark.tagtide.workspace`` wins; otherwise the cluster's
-    ``spark.checkpoint.dir``.  A machine-local folder would not survive the loss
-    of an executor, so there is no local fallback.
+    ``spark.checkpoint.dir``, then the session's SQL warehouse folder, which a
+    cluster also places on shared storage.  No machine-local temporary folder
+    is ever chosen: it would not survive the loss of an executor.
     """
     root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         ck = spark.sparkContext.getCheckpointDir()
         if ck:
             root = posixpath.dirname(ck.rstrip("/"))
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or spark.tagtide.workspace) to a shared folder")
