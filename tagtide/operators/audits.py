@@ -89,20 +89,29 @@ def ingest_lag_daily(judged: DataFrame) -> DataFrame:
 
     ``judged`` is the strict judgement of the log carrying ``publish_time``.
     Each message id counts once (a redelivery keeps id, value and publish
-    time).  ``percentile_disc(0.5)`` is the smallest lag with at least half of
-    the day's messages at or below it.
+    time).  The median is the smallest lag with at least half of the day's
+    messages at or below it, found exactly from counts per ``(day, lag)``: a
+    running sum over a day's distinct lags (a spillable window) instead of an
+    in-memory collection of every lag of the day.
     """
+    from pyspark.sql import Window
+
     acc = judged.where(F.col("reject_reason").isNull())
     per_msg = (acc.groupBy("message_id")
                .agg(F.min(F.struct("publish_time", "creation_date")).alias("_m"))
-               .select(F.col("_m.publish_time").alias("publish_time"),
+               .select(day(F.col("_m.publish_time")).alias("day"),
                        (F.unix_seconds(F.col("_m.publish_time")) - F.unix_seconds(F.col("_m.creation_date")))
                        .alias("lag")))
-    g = per_msg.groupBy(day("publish_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_lag"),
-        F.max("lag").alias("max_lag"), F.count_if(F.col("lag") > 86400).alias("late"))
-    return g.select("day", "messages", F.col("median_lag").cast("bigint"), F.col("max_lag").cast("bigint"), "late")
+    per_lag = per_msg.groupBy("day", "lag").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("day").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("day")
+    ranked = per_lag.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(whole))
+    median = ranked.where(F.col("cum") * 2 >= F.col("n")).groupBy("day").agg(F.min("lag").alias("median_lag"))
+    stats = per_lag.groupBy("day").agg(
+        F.sum("c").cast("bigint").alias("messages"), F.max("lag").alias("max_lag"),
+        F.sum(F.when(F.col("lag") > 86400, F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("late"))
+    return stats.join(median, "day").select("day", "messages", F.col("median_lag").cast("bigint"),
+                                            F.col("max_lag").cast("bigint"), "late")
 
 
 def pending_backfill_tags(pages: DataFrame, ledger: DataFrame) -> DataFrame:
