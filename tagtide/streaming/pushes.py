@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tagtide.config import PUSH_EVENT
 from tagtide.functions.time import month_start
-from tagtide.sources.tables import stream_path
+from tagtide.sources.tables import path_exists, stream_path
 from tagtide.streaming import state
 
 EVENT_SCHEMA = T.StructType([
@@ -56,8 +56,11 @@ def stream_push_counts_monthly(spark: SparkSession, source: str, counts: str, ch
                                max_files_per_trigger: int = 100) -> DataFrame:
     """Pushes per UTC month and exact repository name, each distinct push event once.
 
-    A streaming aggregation after the streaming deduplication; each batch
-    writes the complete counts as a new version keyed by batch id.
+    A streaming aggregation after the streaming deduplication, in update mode:
+    each micro-batch writes only the keys it changed, with their new totals,
+    into its own batch partition, so a batch costs what it changed rather than
+    the size of the whole table.  Readers take each key's value from its
+    latest batch (``current_push_counts``).
     """
     pushes = (read_event_stream(spark, source, max_files_per_trigger)
               .where(F.col("type") == PUSH_EVENT).dropDuplicates(["event_id"]))
@@ -67,7 +70,17 @@ def stream_push_counts_monthly(spark: SparkSession, source: str, counts: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.write_batch(batch.select("mois", "repo_name", F.col("pushes").cast("bigint")), counts, batch_id)
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q = (agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return state.latest_version(spark, counts, REPO_COUNT_SCHEMA)
+    return current_push_counts(spark, counts)
+
+
+def current_push_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """The latest total of every (month, repository) key over all written batches."""
+    if not path_exists(spark, counts):
+        return spark.createDataFrame([], REPO_COUNT_SCHEMA)
+    full = T.StructType(REPO_COUNT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    changes = spark.read.schema(full).parquet(counts)
+    return (changes.groupBy("mois", "repo_name")
+            .agg(F.max_by("pushes", "batch_id").cast("bigint").alias("pushes")))
