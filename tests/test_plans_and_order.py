@@ -71,3 +71,22 @@ def test_export_months_rerun_keeps_other_days(spark):
     want = staging.where((F.col("creation_date") >= dt.datetime(2022, 9, 1, tzinfo=dt.timezone.utc))
                          & (F.col("creation_date") < dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc))).count()
     assert again.count() == want
+
+
+def test_daily_ingest_rerun_inserts_nothing(spark):
+    from tagtide.plans import loads
+    from tagtide.sources.tables import read_loads, read_pages
+
+    root = table_root("sf0.01")
+    run = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    paths = [os.path.join(run, p) for p in ("staging", "messages", "quarantine", "lake", "report")]
+    pages, staging = read_pages(spark, root), read_staging(spark, root)
+    first = loads.daily_ingest(spark, pages, staging, *paths).count()
+    again = loads.daily_ingest(spark, pages, staging, *paths).count()
+    assert first > 0 and again == 0
+    assert read_loads(spark, paths[0]).count() == first
+    lake = read_lake_layout(spark, paths[3])
+    assert lake.count() == lake.select("id").distinct().count()
+    report = spark.read.parquet(paths[4]).orderBy("inserted").collect()
+    assert [r["inserted"] for r in report] == [0, first]
+    assert all(r["received"] == r["inserted"] + r["duplicates"] + r["rejected"] for r in report)
