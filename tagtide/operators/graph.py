@@ -26,48 +26,66 @@ def _both_ways(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Label every node with the smallest node (byte order) of its component, plus its size.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    The loop stops when no label changes.
+def component_labels(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+    """(node, label) for every node of an edge list ``(u, v)``: the smallest node of its component.
+
+    Alternates two steps that keep components intact.  The large star links
+    every larger neighbour of a node to the smallest node in reach; the small
+    star does the same for smaller neighbours.  Both turn chains into stars, so
+    the number of rounds grows with the logarithm of the component size.  Each
+    round joins on single nodes, never on a component's label, and drops
+    repeated edges.  Raises ``RuntimeError`` if ``max_iter`` rounds do not
+    settle the edges, so no unfinished labels are returned.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    adj = _both_ways(edges).distinct().checkpoint()
-    labels = adj.groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("node"), F.least("u", "m").alias("label")).checkpoint()
+
+    def measured(e: DataFrame) -> tuple[DataFrame, tuple]:
+        kept = e.distinct().checkpoint()
+        return kept, tuple(kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    # From here on u > v: a node points to a smaller one.
+    links, state = measured(both.where(F.col("u") > F.col("v")))
     for _ in range(max_iter):
-        via_nb = (adj.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "lv"), "v")
-                  .groupBy("u").agg(F.min("lv").alias("nb")))
-        step = labels.join(via_nb.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-            .alias("label"))
-        new = jump.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
+        ways = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (ways.where(F.col("v") > F.col("u")).join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = large.distinct().checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where(F.col("v") != F.col("m")).select(
+            F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            least.select("u", F.col("m").alias("v")))
+        before = state
+        links, state = measured(small)
+        if state == before:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_iter} rounds")
+    roots = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
+        roots.select("node", F.col("node").alias("label")))
+
+
+def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+    """Label every tag with the smallest tag (byte order) of its component, plus the component's size."""
+    labels = component_labels(edges.select(F.col("tag_a").alias("u"), F.col("tag_b").alias("v")), max_iter)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("tag"), F.col("label").alias("component"),
                                               F.col("size").cast("bigint"))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 1000, check_every: int = 25, broadcast_limit: int = 0) -> DataFrame:
+                      max_iter: int = 1000, check_every: int = 25) -> DataFrame:
     """PageRank on an undirected weighted graph, walking each edge in proportion to its weight.
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u) * w(u,v) / W(u).
     Every node has an edge, so there are no dangling nodes and the ranks sum to
     1.  Power iteration contracts by ``d`` per step; the loop stops when the L1
     change over one step falls below ``tol``, checked every ``check_every``
-    steps, where the ranks are also checkpointed.  By default adaptive
-    execution picks the join strategy from measured sizes; a positive
-    ``broadcast_limit`` forces a broadcast of rank tables with at most that
-    many nodes.
+    steps, where the ranks are also checkpointed.  Raises ``RuntimeError`` if
+    ``max_iter`` steps do not reach ``tol``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -81,7 +99,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = totals.count()
     if n == 0:
         return totals.select(F.col("u").alias("tag"), F.lit(None).cast("double").alias("rank"))
-    broadcast_ranks = n <= broadcast_limit
     base = (1.0 - damping) / n
     # Start from the walk's own stationary law (rank in proportion to W(u)),
     # which is close to the answer on co-occurrence graphs.
@@ -91,10 +108,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     def step(r: DataFrame) -> DataFrame:
         # Every node has an edge, hence a neighbour with positive rank, so the
         # grouped contributions already list every node.
-        ranks = r.withColumnRenamed("node", "u")
-        if broadcast_ranks:
-            ranks = F.broadcast(ranks)
-        return (trans.join(ranks, "u").groupBy(F.col("v").alias("node"))
+        return (trans.join(r.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node"))
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("rank")))
 
     it = 0
@@ -109,4 +123,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                  .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {it} steps")
     return rank.select(F.col("node").alias("tag"), F.col("rank").cast("double"))
