@@ -61,7 +61,8 @@ def _words_in(spaced: Column) -> Column:
 
 def _phrase_places(words: Column, lower: Column, phrases: dict[str, str]) -> Column:
     """An array with a struct (label, n, first, last) for each phrase that occurs."""
-    found = []
+    none = F.array().cast("array<struct<label:string,n:bigint,first:bigint,last:bigint>>")
+    found = [none]
     # Each word keeps its own pair of spaces, so neighbouring places do not share one.
     spaced = F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
     for phrase, label in phrases.items():
@@ -78,8 +79,7 @@ def _phrase_places(words: Column, lower: Column, phrases: dict[str, str]) -> Col
         possible = F.lit(True)
         for word in own:
             possible &= F.contains(lower, F.lit(word))
-        found.append(F.when(possible, F.transform(F.array(spaced), place)).otherwise(F.array().cast(
-            "array<struct<label:string,n:bigint,first:bigint,last:bigint>>")))
+        found.append(F.when(possible, F.transform(F.array(spaced), place)).otherwise(none))
     return F.filter(F.concat(*found), lambda p: p.n > 0)
 
 
