@@ -9,31 +9,11 @@ from tagtide.functions.time import day
 from tagtide.operators.validation import first_per_id
 
 
-BATCH_BROADCAST_IDS = 5_000_000
-
-
 def new_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose id is not stored yet (``ON CONFLICT (id) DO NOTHING``)."""
     return batch.join(existing.select("id"), "id", "left_anti")
 
 
-def new_rows_of_bounded_batch(batch: DataFrame, existing: DataFrame,
-                              limit: int = BATCH_BROADCAST_IDS) -> DataFrame:
-    """``new_rows`` for a bounded batch (a micro-batch) against a large stored table.
-
-    When the batch holds at most ``limit`` distinct ids, they are broadcast to
-    a semi join that only scans the stored ids, and the anti join runs between
-    the batch and the few stored ids it hit; the stored table is never
-    shuffled.  Larger batches fall back to the shuffled anti join.  The caller
-    should persist ``batch``, which is read twice.
-    """
-    ids = batch.select("id").distinct()
-    if ids.count() > limit:
-        return new_rows(batch, existing)
-    hits = existing.select("id").join(F.broadcast(ids), "id", "left_semi")
-    return batch.join(hits, "id", "left_anti")
-
-
 def first_new_versions(accepted: DataFrame, existing: DataFrame, order_by: list[str],
                        carry: tuple[str, ...] = ()) -> DataFrame:
     """The first version of each accepted id that ``existing`` does not hold yet."""

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.functions.time import day
-from tagtide.operators.loading import new_rows_of_bounded_batch
+from tagtide.operators.loading import new_rows
 from tagtide.operators.validation import first_per_id, split_rejects, validate_messages_strict
 from tagtide.sinks.tables import write_load
-from tagtide.sources.tables import core, read_loads, stream_path
+from tagtide.sources.tables import CORE_SCHEMA, core, read_loads, stream_path
 from tagtide.streaming import state
 
 MESSAGE_SCHEMA = T.StructType([
@@ -38,7 +38,10 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("jour", T.DateType())])
+VERSION_SCHEMA = T.StructType([*CORE_SCHEMA.fields, T.StructField("received_at", T.TimestampType()),
+                               T.StructField("value", T.StringType())])
+SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+                            T.StructField("value", T.StringType()), T.StructField("jour", T.DateType())])
 DAY_COUNT_SCHEMA = T.StructType([T.StructField("jour", T.DateType()),
                                  T.StructField("nombre_questions", T.LongType())])
 REASON_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType())])
@@ -61,9 +64,6 @@ def drain_messages(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-_drain = drain_messages
-
-
 def _first_accepted(judged: DataFrame) -> DataFrame:
     """First accepted version per id: earliest ``received_at``, then smallest ``value``."""
     acc, _ = split_rejects(judged)
@@ -75,30 +75,37 @@ def _quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
 
 
 def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, target: str, rejects: str,
-                         checkpoint: str, max_files_per_trigger: int = 100, name: str = "messages") -> DataFrame:
+                         checkpoint: str, max_files_per_trigger: int = 100, name: str = "messages",
+                         versions: str | None = None) -> DataFrame:
     """Drain the log into staging: each new question is stored once, with its first version.
 
-    ``staging`` is the stored table (read-only here); new rows are appended to
-    the staging folder ``target`` as load ``<name>-<checkpoint key>-<batch id>``, rejects with their message id, reason and raw value
-    go to ``rejects``.  Replaying the log inserts nothing.  Returns the rows this
-    and earlier runs appended.
+    Micro-batches only collect accepted versions, in ``versions`` (by default
+    beside the checkpoint), and rejects with their message id, reason and raw
+    value.  When the log is drained, the first version of every id that neither
+    ``staging`` (read-only here) nor ``target`` holds is inserted in one load.
+    So the result does not depend on how the log is cut into files or batches.
+    Replaying the log inserts nothing.  Returns the rows this and earlier runs
+    appended.
     """
     # Batch ids restart at 0 with a new checkpoint, so load ids carry the
     # checkpoint's identity: a restart reuses its own ids, a replay gets new ones.
-    stream_key = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    load = f"{name}-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
+    versions = versions or f"{checkpoint.rstrip('/')}-versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = validate_messages_strict(batch, extra=("value",))
-        load_id = f"{name}-{stream_key}-{batch_id}"
+        judged = validate_messages_strict(batch, extra=("value",)).persist()
         write_load(judged.where(F.col("reject_reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()),
-                   rejects, load_id)
-        earlier = read_loads(spark, target, exclude=load_id)
-        existing = staging.select("id").unionByName(earlier.select("id"))
-        first = _first_accepted(judged).persist()
-        write_load(core(new_rows_of_bounded_batch(first, existing)), target, load_id)
-        first.unpersist()
-
-    _drain(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+                   rejects, f"{load}-{batch_id}")
+        state.write_batch(_first_accepted(judged).select(*VERSION_SCHEMA.fieldNames()), versions, batch_id)
+        judged.unpersist()
+
+    drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    last = state.last_batch(spark, versions, VERSION_SCHEMA)
+    if last is not None:
+        load_id = f"{load}-{last}"
+        stored = staging.select("id").unionByName(read_loads(spark, target, exclude=load_id).select("id"))
+        first = first_per_id(state.read_before(spark, versions, VERSION_SCHEMA, None), ["received_at", "value"])
+        write_load(core(new_rows(first, stored)), target, load_id)
     return read_loads(spark, target)
 
 
@@ -110,21 +117,21 @@ def stream_daily_question_counts(spark: SparkSession, source: str, seen: str, co
     ``checkpoint``; a new checkpoint needs new state folders.
 
     An id counts once, on the day of its first version, however often it is
-    redelivered or republished and however late it arrives.  Each batch adds
-    the day counts of its never-seen ids to the previous version of ``counts``.
+    redelivered or republished.  Each batch keeps its earliest version of every
+    id; the counts are taken over the earliest of all, so an earlier version
+    that arrives later moves its question to the right day.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = validate_messages_strict(batch, extra=("value",))
-        first = _first_accepted(judged).select("id", day("creation_date").alias("jour")).persist()
-        known = state.read_before(spark, seen, SEEN_SCHEMA, batch_id)
-        state.write_batch(new_rows_of_bounded_batch(first, known), seen, batch_id)
-        first.unpersist()
-        added = spark.read.parquet(seen).where(F.col("batch_id") == batch_id).select("id", "jour")
-        delta = added.groupBy("jour").agg(F.count(F.lit(1)).cast("bigint").alias("nombre_questions"))
-        prev = state.latest_version(spark, counts, DAY_COUNT_SCHEMA, batch_id)
-        state.write_batch(state.add_counts(prev, delta, ["jour"], "nombre_questions"), counts, batch_id)
-
-    _drain(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+        first = _first_accepted(validate_messages_strict(batch, extra=("value",)))
+        state.write_batch(first.select("id", "received_at", "value", day("creation_date").alias("jour")), seen, batch_id)
+
+    drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    last = state.last_batch(spark, seen, SEEN_SCHEMA)
+    if last is not None:
+        first = state.read_before(spark, seen, SEEN_SCHEMA, None).groupBy("id").agg(
+            F.min(F.struct("received_at", "value", "jour")).alias("first"))
+        days = first.groupBy(F.col("first.jour").alias("jour")).agg(F.count(F.lit(1)).alias("nombre_questions"))
+        state.write_batch(days, counts, last)
     return state.latest_version(spark, counts, DAY_COUNT_SCHEMA)
 
 
@@ -138,10 +145,10 @@ def stream_reject_counts(spark: SparkSession, source: str, rejects: str, counts:
         judged = validate_messages_strict(batch, extra=("value",))
         rej = judged.where(F.col("reject_reason").isNotNull())
         _quarantine(rej, rejects, batch_id)
-        kept = spark.read.parquet(rejects).where(F.col("batch_id") == batch_id)
+        kept = state.read_batch(spark, rejects, REJECT_SCHEMA, batch_id)
         delta = kept.groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
         prev = state.latest_version(spark, counts, REASON_COUNT_SCHEMA, batch_id)
         state.write_batch(state.add_counts(prev, delta, ["reason"], "rows"), counts, batch_id)
 
-    _drain(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     return state.latest_version(spark, counts, REASON_COUNT_SCHEMA)

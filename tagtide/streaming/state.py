@@ -31,6 +31,20 @@ def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id:
     return df.select(*schema.fieldNames())
 
 
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows of one batch; none if it wrote none."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(path).where(F.col("batch_id") == batch_id).select(*schema.fieldNames())
+
+
+def last_batch(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
+    """The newest batch with rows, or None."""
+    if not path_exists(spark, path):
+        return None
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(path).select(F.max("batch_id")).first()[0]
+
+
 def latest_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest complete version of a running table (written whole by each batch)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
