@@ -11,9 +11,6 @@ it AS (
 rs AS (SELECT run_id, min(fetched_at AT TIME ZONE 'UTC') AS run_start FROM api_pages WHERE tag IS NULL GROUP BY run_id),
 b AS (
     SELECT it.*, rs.run_start FROM it JOIN rs USING (run_id)
-    WHERE json_type(v, '$.creation_date') IN ('BIGINT', 'UBIGINT')
-      AND TRY_CAST(json_extract_string(v, '$.creation_date') AS BIGINT)
-          BETWEEN epoch_us(fetched_at) // 1000000 - 86400 AND epoch_us(fetched_at) // 1000000
 ),
 k AS (SELECT *, CASE WHEN obj THEN json_type(v, '$.question_id') END AS k_question_id, CASE WHEN obj THEN json_type(v, '$.title') END AS k_title, CASE WHEN obj THEN json_type(v, '$.creation_date') END AS k_creation_date, CASE WHEN obj THEN json_type(v, '$.tags') END AS k_tags, CASE WHEN obj THEN json_type(v, '$.score') END AS k_score, CASE WHEN obj THEN json_type(v, '$.answer_count') END AS k_answer_count, CASE WHEN obj AND json_type(v, '$.tags') = 'ARRAY' THEN json_type(v, '$.tags[*]') END AS k_elems FROM b),
 r AS (SELECT *, CASE WHEN NOT obj THEN 'malformed'
@@ -23,6 +20,8 @@ r AS (SELECT *, CASE WHEN NOT obj THEN 'malformed'
              WHEN k_question_id = 'NULL' THEN 'null_id'
              WHEN k_creation_date = 'NULL' THEN 'null_date'
              WHEN TRY_CAST(json_extract_string(v, '$.creation_date') AS BIGINT) NOT BETWEEN -62135596800 AND 253402300799 THEN 'bad_date'
+             WHEN TRY_CAST(json_extract_string(v, '$.creation_date') AS BIGINT)
+                  NOT BETWEEN epoch_us(fetched_at) // 1000000 - 86400 AND epoch_us(fetched_at) // 1000000 THEN 'out_of_window'
         END AS reason FROM k),
 j AS (SELECT run_start, run_id, fetched_at, page, position, reason, CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(v, '$.question_id') AS BIGINT) END AS id,
        CASE WHEN reason IS NULL THEN json_extract_string(v, '$.title') END AS title,

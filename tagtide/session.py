@@ -14,10 +14,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Settings every job relies on.
 
     All days and months are UTC, and timestamps are written as INT64 micros so
-    that Parquet min/max statistics let scans skip row groups.
+    that Parquet min/max statistics let scans skip row groups.  Streams keep their
+    state in RocksDB, on disk, since sets of seen events only grow.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
@@ -26,8 +29,8 @@ def workspace(spark: SparkSession) -> str:
 
     ``spark.tagtide.workspace`` wins; otherwise the cluster's
     ``spark.checkpoint.dir``, then the session's SQL warehouse folder, which a
-    cluster also places on shared storage.  No machine-local temporary folder
-    is ever chosen: it would not survive the loss of an executor.
+    cluster also places on shared storage.  A session that sets none of them
+    runs locally, and the warehouse folder is then a local one.
     """
     root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from tagtide.sinks.tables import append
 
 
-def publish_messages(items: DataFrame, target: str) -> int:
-    """Append one message per item to ``target``, carrying every key of the item, unvalidated.
+def message_rows(items: DataFrame) -> DataFrame:
+    """One message per item, with the columns of the message log.
 
-    ``items`` holds ``page_id, position, item`` (the item's JSON text), as
-    ``flatten_pages`` yields them; the message id is ``<page_id>-<position>``.
-    Returns the messages written.
+    ``items`` holds ``page_id, position, fetched_at, item`` (the item's JSON
+    text), as ``flatten_pages`` yields them; the message id is
+    ``<page_id>-<position>``.  A message is published and received when its page
+    was fetched, so that draining the folder keeps the version fetched first.
     """
-    return append(items.select(F.concat_ws("-", "page_id", "position").alias("message_id"), "page_id", "position",
-                               F.col("item").alias("value")), target)
+    return items.select(F.concat_ws("-", "page_id", "position").alias("message_id"),
+                        F.col("fetched_at").alias("publish_time"), F.lit(1).alias("delivery_attempt"),
+                        F.col("fetched_at").alias("received_at"), F.col("item").alias("value"), "page_id", "position")
+
+
+def publish_messages(items: DataFrame, target: str) -> int:
+    """Append one message per item to ``target``, unvalidated; returns the messages written."""
+    return append(message_rows(items), target)

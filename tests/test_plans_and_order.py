@@ -81,12 +81,53 @@ def test_daily_ingest_rerun_inserts_nothing(spark):
     run = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     paths = [os.path.join(run, p) for p in ("staging", "messages", "quarantine", "lake", "report")]
     pages, staging = read_pages(spark, root), read_staging(spark, root)
-    first = loads.daily_ingest(spark, pages, staging, *paths).count()
-    again = loads.daily_ingest(spark, pages, staging, *paths).count()
-    assert first > 0 and again == 0
-    assert read_loads(spark, paths[0]).count() == first
+    first = sorted(loads.daily_ingest(spark, pages, staging, *paths).collect())
+    written = [_rows_in(spark, p) for p in paths]
+    again = sorted(loads.daily_ingest(spark, pages, staging, *paths).collect())
+    # The second attempt leaves every folder as the first one wrote it.
+    assert first and again == first
+    assert [_rows_in(spark, p) for p in paths] == written
+    assert read_loads(spark, paths[0]).count() == len(first)
     lake = read_lake_layout(spark, paths[3])
     assert lake.count() == lake.select("id").distinct().count()
-    report = spark.read.parquet(paths[4]).orderBy("inserted").collect()
-    assert [r["inserted"] for r in report] == [0, first]
-    assert all(r["received"] == r["inserted"] + r["duplicates"] + r["rejected"] for r in report)
+    (report,) = spark.read.parquet(paths[4]).collect()
+    assert report["inserted"] == len(first)
+    assert report["received"] == report["inserted"] + report["duplicates"] + report["rejected"]
+
+
+def test_daily_ingest_publishes_and_quarantines_items_without_a_date(spark):
+    from tagtide.plans import loads
+
+    # Made-up API page: three items that have only a title.
+    body = '{"items": [{"title": "a"}, {"title": "b"}, {"title": "c"}], "has_more": false}'
+    pages = spark.createDataFrame([(1, 7, None, 1, 200, dt.datetime(2026, 7, 2), body)], read_pages_schema(spark))
+    run = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    paths = [os.path.join(run, p) for p in ("staging", "messages", "quarantine", "lake", "report")]
+    staging = read_staging(spark, table_root("sf0.001"))
+    for _ in range(2):
+        assert loads.daily_ingest(spark, pages, staging, *paths).count() == 0
+        assert spark.read.parquet(paths[1]).count() == 3
+        assert [r["reject_reason"] for r in spark.read.parquet(paths[2]).collect()] == ["missing_keys"] * 3
+        (report,) = spark.read.parquet(paths[4]).collect()
+        assert (report["received"], report["rejected"], report["inserted"]) == (3, 3, 0)
+
+
+def _rows_in(spark, folder):
+    """The rows of a folder, which may hold no file yet."""
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    return sorted(map(str, spark.read.parquet(folder).collect())) if files else []
+
+
+def read_pages_schema(spark):
+    from tagtide.sources.tables import read_pages
+
+    return read_pages(spark, table_root("sf0.001")).schema
+
+
+@pytest.mark.parametrize("query", ["question_volume_forecast", "language_lifecycle", "language_month_over_month",
+                                   "language_rank_yearly", "python_share_daily", "staging_lake_reconciliation"])
+def test_reports_scan_each_table_once(spark, query):
+    from tagtide.plans import catalog
+
+    plan = getattr(catalog, query)(spark, table_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 2
