@@ -38,17 +38,21 @@ def lake_duplicates(lake: DataFrame) -> DataFrame:
 def staging_lake_reconciliation(staging: DataFrame, lake: DataFrame) -> DataFrame:
     """Per UTC day: distinct ids in staging and in the lake, staging ids missing from the lake
     and lake ids unknown to staging.  Days with zero on one side are kept."""
-    s = staging.where(F.col("creation_date").isNotNull()).select("id", day("creation_date").alias("day")).distinct()
-    lk = lake.where(F.col("creation_date").isNotNull()).select("id", day("creation_date").alias("day")).distinct()
-    s_ids = staging.select("id").distinct()
-    l_ids = lake.select("id").distinct()
-    st = s.groupBy("day").agg(F.count(F.lit(1)).alias("staging_ids"))
-    lt = lk.groupBy("day").agg(F.count(F.lit(1)).alias("lake_ids"))
-    miss = s.join(l_ids, "id", "left_anti").groupBy("day").agg(F.count(F.lit(1)).alias("missing_in_lake"))
-    extra = lk.join(s_ids, "id", "left_anti").groupBy("day").agg(F.count(F.lit(1)).alias("extra_in_lake"))
-    j = st.join(lt, "day", "full").join(miss, "day", "left").join(extra, "day", "left")
-    cols = ["staging_ids", "lake_ids", "missing_in_lake", "extra_in_lake"]
-    return j.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    def days(df: DataFrame, side: str) -> DataFrame:
+        return df.select("id", day("creation_date").alias("day"), F.lit(side).alias("side"))
+
+    both = days(staging, "s").unionByName(days(lake, "l")).where(F.col("id").isNotNull())
+    held = both.groupBy("id").agg(F.collect_set(F.when(F.col("side") == "s", F.struct("day"))).alias("s"),
+                                  F.collect_set(F.when(F.col("side") == "l", F.struct("day"))).alias("l"))
+    rows = held.select(F.explode(F.concat(
+        F.transform("s", lambda d: F.struct(d["day"].alias("day"), F.lit(1).alias("s"), F.lit(0).alias("l"),
+                                            (F.size("l") == 0).cast("int").alias("alone"))),
+        F.transform("l", lambda d: F.struct(d["day"].alias("day"), F.lit(0).alias("s"), F.lit(1).alias("l"),
+                                            (F.size("s") == 0).cast("int").alias("alone"))))).alias("r")).select("r.*")
+    return rows.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("s").alias("staging_ids"), F.sum("l").alias("lake_ids"),
+        F.sum(F.col("s") * F.col("alone")).alias("missing_in_lake"),
+        F.sum(F.col("l") * F.col("alone")).alias("extra_in_lake"))
 
 
 def repair_brace_tags(staging: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.config import FOCUS_LANGUAGES, LANGUAGES, RELEASE_DATE
+from tagtide.config import DAILY_SINCE, FOCUS_LANGUAGES, LANGUAGES, RELEASE_DATE
 from tagtide.functions.tags import tag_list
-from tagtide.functions.time import day, month_start, start_of
+from tagtide.functions.time import day, month_start, on_or_after_day, start_of
 
 
 def _known_months(monthly: DataFrame) -> DataFrame:
@@ -79,12 +79,13 @@ def top_languages_per_month(monthly: DataFrame, k: int = 10) -> DataFrame:
             .select("mois", F.col("rank").cast("int"), "langage", "nombre_questions"))
 
 
-def python_share_daily(volume: DataFrame, python: DataFrame) -> DataFrame:
-    """Daily python occurrences over all questions of the day (can exceed 1)."""
-    p = python.select("jour", F.col("nombre_questions").alias("python"))
-    j = volume.select("jour", F.col("nombre_questions").alias("total")).join(p, "jour", "left")
-    py = F.coalesce(F.col("python"), F.lit(0)).cast("bigint")
-    return j.select("jour", "total", py.alias("python"), (py / F.col("total")).cast("double").alias("share"))
+def python_share_daily(questions: DataFrame, since: _dt.date = DAILY_SINCE, tag: str = "python") -> DataFrame:
+    """Daily occurrences of a tag over all questions of the day (can exceed 1)."""
+    own = F.size(F.filter(tag_list("tags"), lambda t: t == tag))
+    g = (questions.where(on_or_after_day("creation_date", since)).groupBy(day("creation_date").alias("jour"))
+         .agg(F.count(F.lit(1)).alias("total"),
+              F.sum(F.when(F.col("tags").isNull(), 0).otherwise(own)).cast("bigint").alias("python")))
+    return g.select("jour", "total", "python", (F.col("python") / F.col("total")).cast("double").alias("share"))
 
 
 def _language_frame(questions: DataFrame, langs: Iterable[str]) -> DataFrame:
@@ -133,19 +134,11 @@ def score_answer_stats_by_language(questions: DataFrame, langs: Iterable[str] =
                     "unanswered", (F.col("unanswered") / F.col("questions")).cast("double").alias("unanswered_share"))
 
 
-def approx_distinct_questions_per_language_month(questions: DataFrame, langs: Iterable[str] = LANGUAGES,
-                                                 rsd: float = 0.007) -> DataFrame:
-    """Distinct question ids per month and language by HyperLogLog++.
-
-    The sketch is mergeable, so partial aggregation works for any group size
-    and a question stored twice counts once; each map task ships one small
-    sketch per group instead of its distinct ids.  ``rsd=0.007`` gives 2^15
-    registers, an actual standard error near 0.57%, so a 2% bound sits about
-    3.5 standard errors out even for months with millions of questions.
-    """
+def distinct_questions_per_language_month(questions: DataFrame, langs: Iterable[str] = LANGUAGES) -> DataFrame:
+    """Distinct question ids per month and language; a question stored twice counts once."""
     c = language_carriers(questions.where(F.col("creation_date").isNotNull()), langs)
-    return c.groupBy(month_start("creation_date").alias("mois"), "langage").agg(
-        F.approx_count_distinct("id", rsd).cast("bigint").alias("distinct_questions"))
+    return (c.select(month_start("creation_date").alias("mois"), "langage", "id").distinct()
+            .groupBy("mois", "langage").agg(F.count("id").alias("distinct_questions")))
 
 
 def approx_score_quantiles_by_language(questions: DataFrame, langs: Iterable[str] = LANGUAGES,

@@ -108,15 +108,14 @@ def top_pushed_repos_per_month(events: DataFrame, k: int = 10) -> DataFrame:
             .select("mois", F.col("rank").cast("int"), "repo_name", "pushes"))
 
 
-def approx_distinct_pushers_per_month(events: DataFrame, rsd: float = 0.007) -> DataFrame:
-    """Exact distinct pushes and HyperLogLog++ distinct pushing accounts per month.
+def distinct_pushers_per_month(events: DataFrame) -> DataFrame:
+    """Distinct pushes and distinct pushing accounts per month.
 
-    ``rsd=0.007`` (2^15 registers, about 0.57% standard error) keeps estimates
-    within 2% with a margin of about 3.5 standard errors.
+    Pushes are first counted per account, so an account with many pushes is one row when accounts are counted.
     """
-    p = distinct_pushes(events, ("actor_id", "created_at"))
-    return p.groupBy(month_start("created_at").alias("mois")).agg(
-        F.count(F.lit(1)).alias("pushes"), F.approx_count_distinct("actor_id", rsd).cast("bigint").alias("pushers"))
+    per_actor = (distinct_pushes(events, ("actor_id", "created_at"))
+                 .groupBy(month_start("created_at").alias("mois"), "actor_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_actor.groupBy("mois").agg(F.sum("n").alias("pushes"), F.count("actor_id").alias("pushers"))
 
 
 def _lower_summed(df: DataFrame, value: str, alias: str) -> DataFrame:

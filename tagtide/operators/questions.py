@@ -98,25 +98,10 @@ def tagged_between(questions: DataFrame, tags: Iterable[str] = LANGUAGES,
             .where(carries_any("tags", wanted)))
 
 
-def select_core(df: DataFrame) -> DataFrame:
-    """``id, title, creation_date, tags, score, answer_count`` in that order, with their types."""
-    return core(df)
-
-
-def since_day(questions: DataFrame, since: _dt.date) -> DataFrame:
-    """Rows whose UTC day is on or after ``since``; a NULL date drops out (a pushable bound)."""
-    return questions.where(F.col("creation_date") >= start_of(since))
-
-
-def trailing_window(questions: DataFrame, as_of: _dt.datetime, days: int = 1,
-                    newest_first: bool = False) -> DataFrame:
-    """Questions created in the ``days`` days up to ``as_of``, both ends inclusive, at second precision."""
-    lo = as_of - _dt.timedelta(days=days)
-    out = questions.where((F.col("creation_date") >= start_of(lo)) & (F.col("creation_date") <= start_of(as_of)))
-    return out.orderBy(F.col("creation_date").desc()) if newest_first else out
-
-
-def filter_tags(tagged: DataFrame, tags: str | Iterable[str], column: str = "tag") -> DataFrame:
-    """Exact, case-sensitive, untrimmed match of one exploded tag against one tag or a list."""
-    wanted = [tags] if isinstance(tags, str) else list(tags)
-    return tagged.where(F.col(column).isin(wanted))
+def last_complete_month(questions: DataFrame) -> _dt.date:
+    """First day of the last month that the questions cover to its end (1970-01-01 without dates)."""
+    newest = questions.agg(F.max(F.to_date("creation_date"))).first()[0]
+    if newest is None:
+        return _dt.date(1970, 1, 1)
+    following = newest + _dt.timedelta(days=1)
+    return newest.replace(day=1) if following.day == 1 else (newest.replace(day=1) - _dt.timedelta(days=1)).replace(day=1)

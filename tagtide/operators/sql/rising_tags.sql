@@ -8,10 +8,11 @@ WITH aq AS (
     FROM lake_questions
 ),
 m AS (SELECT CAST(date_trunc('month', creation_date) AS DATE) AS m, tags FROM aq WHERE creation_date IS NOT NULL),
-last AS (SELECT max(m) AS mx FROM m),
+newest AS (SELECT max(CAST(creation_date AS DATE)) AS d FROM aq),
+last AS (SELECT date_trunc('month', d + INTERVAL 1 DAY) - INTERVAL 1 MONTH AS mx FROM newest),
 t AS (
     SELECT m.m, tag FROM m, unnest(string_split(tags, '|')) AS u(tag)
-    WHERE tag <> '' AND m.m >= (SELECT mx FROM last) - INTERVAL 23 MONTH
+    WHERE tag <> '' AND m.m <= (SELECT mx FROM last) AND m.m >= (SELECT mx FROM last) - INTERVAL 23 MONTH
 ),
 g AS (
     SELECT tag, count_if(m >= (SELECT mx FROM last) - INTERVAL 11 MONTH) AS recent,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +91,10 @@ def tag_quality_audit(sources: dict[str, DataFrame]) -> DataFrame:
         "source", "issue", F.col("rows").cast("bigint"))
 
 
-def rising_tags(questions: DataFrame, months: int = 12, min_prior: int = 10, k: int = 20) -> DataFrame:
+def rising_tags(questions: DataFrame, last_month: _dt.date, months: int = 12, min_prior: int = 10, k: int = 20) -> DataFrame:
     """The ``k`` tags whose occurrences grew most between two consecutive ``months``-month windows.
 
-    The windows end with the last month holding questions (a scalar subquery).
+    The windows end with ``last_month``, which should be the last complete one.
     Tags need ``min_prior`` occurrences in the earlier window, so a handful of
     new rows cannot rank first.  A top-k report: the limit is the feature.
     """
@@ -102,10 +104,10 @@ def rising_tags(questions: DataFrame, months: int = 12, min_prior: int = 10, k:
 
     q = questions.where(F.col("creation_date").isNotNull())
     m = month_start("creation_date")
-    last = q.select(F.max(m)).scalar()
+    last = F.lit(last_month)
     recent_from = F.add_months(last, -(months - 1))
     prior_from = F.add_months(last, -(2 * months - 1))
-    t = (q.where(m >= prior_from).select(m.alias("m"), F.explode(tag_list("tags")).alias("tag"))
+    t = (q.where(m.between(prior_from, last)).select(m.alias("m"), F.explode(tag_list("tags")).alias("tag"))
          .where(F.col("tag") != ""))
     g = t.groupBy("tag").agg(F.count_if(F.col("m") >= recent_from).alias("recent"),
                              F.count_if(F.col("m") < recent_from).alias("prior"))

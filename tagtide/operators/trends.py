@@ -8,31 +8,31 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.config import FOCUS_LANGUAGES
+from tagtide.config import LANGUAGES
 from tagtide.functions.tags import tag_list
-from tagtide.functions.time import day, on_or_after_day
+from tagtide.functions.time import day
+from tagtide.session import ensure_checkpoint_dir
 
 
 def _month_index(m) -> F.Column:
     return (F.year(m) * 12 + F.month(m) - 1).cast("int")
 
 
-def language_month_grid(monthly: DataFrame, start: _dt.date) -> DataFrame:
-    """Monthly occurrences per language from ``start`` to the last month, zeros filled in.
+def language_month_grid(monthly: DataFrame) -> DataFrame:
+    """Monthly occurrences per language from the first to the last month, zeros filled in.
 
     The grid comes from ``sequence`` over month indices between the bounds the
     data itself gives (scalar subqueries), so it grows with the data's span.
     """
     m = (monthly.where(F.col("mois").isNotNull())
-         .select("langage", _month_index(F.to_date("mois")).alias("k"), F.col("nombre_questions").cast("double").alias("y"))
-         .where(F.col("k") >= F.lit(start.year * 12 + start.month - 1)))
+         .select("langage", _month_index(F.to_date("mois")).alias("k"), F.col("nombre_questions").cast("double").alias("y")))
     lo = m.select(F.min("k")).scalar()
     hi = m.select(F.max("k")).scalar()
     grid = m.select("langage").distinct().select("langage", F.explode(F.sequence(lo, hi)).alias("k"))
     return grid.join(m, ["langage", "k"], "left").select("langage", "k", F.coalesce("y", F.lit(0.0)).alias("y"))
 
 
-def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date = _dt.date(2008, 1, 1),
+def language_trajectory_clusters(monthly: DataFrame, k: int = 4,
                                  seed: int = 7, init_mode: str = "k-means||") -> DataFrame:
     """Cluster languages by the shape of their monthly curves with k-means.
 
@@ -45,7 +45,7 @@ def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    g = language_month_grid(monthly, start)
+    g = language_month_grid(monthly)
     w = Window.partitionBy("langage").orderBy("k").rowsBetween(-6, 5)
     sm = g.withColumn("s", F.avg("y").over(w))
     peak = Window.partitionBy("langage")
@@ -57,7 +57,6 @@ def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date
     last = g.select(F.max("k")).scalar()
     trend = (sm.where(F.col("k") > last - 36).groupBy("langage")
              .agg(F.regr_slope("z", "k").alias("trend")))
-    from tagtide.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(monthly.sparkSession)
     vec = vec.checkpoint()
     n = vec.count()
@@ -68,47 +67,50 @@ def language_trajectory_clusters(monthly: DataFrame, k: int = 4, start: _dt.date
                       F.col("trend").cast("double"))
 
 
-def question_volume_forecast(monthly: DataFrame, horizon: int = 6, history_months: int = 24,
-                             start: _dt.date = _dt.date(2008, 1, 1)) -> DataFrame:
-    """Forecast the next ``horizon`` months per language from a log-linear trend.
+def question_volume_forecast(monthly: DataFrame, last_month: _dt.date, horizon: int = 6,
+                             half_life: float = 12.0) -> DataFrame:
+    """Forecast ``horizon`` months per language after ``last_month`` from a log-linear trend.
 
-    For each language, log(1 + count) over its last ``history_months`` months
-    (zeros filled) is regressed on the month index with ``regr_slope`` and
-    ``regr_intercept``; a residual spread gives an 80% band.  One row per
-    language and future month.
+    For each language, log(1 + count) over its whole history (zeros filled) is
+    regressed on the month index.  A month weighs half as much as one that is
+    ``half_life`` months younger, so recent months lead without a cut.  The
+    weighted residual spread gives an 80% band.  ``last_month`` should be the
+    last month that is complete.
     """
-    g = language_month_grid(monthly, start)
-    last = g.select(F.max("k")).scalar()
-    train = g.where(F.col("k") > last - history_months).withColumn("ly", F.log1p("y"))
-    fit = train.groupBy("langage").agg(
-        F.regr_slope("ly", "k").alias("b"), F.regr_intercept("ly", "k").alias("a"),
-        F.regr_r2("ly", "k").alias("r2"), F.var_pop("ly").alias("v"), F.count(F.lit(1)).alias("n"))
-    resid_sd = F.sqrt(F.greatest(F.col("v") * (F.lit(1.0) - F.coalesce(F.col("r2"), F.lit(1.0))), F.lit(0.0)))
-    f = fit.select("langage", F.coalesce("a", F.lit(0.0)).alias("a"), F.coalesce("b", F.lit(0.0)).alias("b"),
-                   resid_sd.alias("sd"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    k = F.lit(last) + F.col("h")
-    ly = F.col("a") + F.col("b") * k
-    mois = F.make_date((k / 12).cast("int"), (k % 12 + 1).cast("int"), F.lit(1))
-    return f.select("langage", mois.alias("mois"), F.col("h").cast("int").alias("horizon"),
+    g = language_month_grid(monthly.where(F.to_date("mois") <= F.lit(last_month)))
+    last = last_month.year * 12 + last_month.month - 1
+    x, y = F.col("k") - F.lit(last), F.log1p("y")
+    w = F.pow(F.lit(0.5), -x / half_life)
+    fit = g.groupBy("langage").agg(F.sum(w).alias("w"), F.sum(w * x).alias("x"), F.sum(w * y).alias("y"),
+                                   F.sum(w * x * x).alias("xx"), F.sum(w * x * y).alias("xy"), F.sum(w * y * y).alias("yy"))
+    mx, my = F.col("x") / F.col("w"), F.col("y") / F.col("w")
+    var_x = F.col("xx") / F.col("w") - mx * mx
+    slope = F.when(var_x > 1e-12, (F.col("xy") / F.col("w") - mx * my) / var_x).otherwise(F.lit(0.0))
+    f = fit.select("langage", slope.alias("b"), (my - slope * mx).alias("a"),
+                   F.sqrt(F.greatest(F.col("yy") / F.col("w") - my * my - slope * slope * var_x, F.lit(0.0))).alias("sd"),
+                   F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ly = F.col("a") + F.col("b") * F.col("h")
+    return f.select("langage", F.add_months(F.lit(last_month), F.col("h")).alias("mois"),
+                    F.col("h").cast("int").alias("horizon"),
                     F.greatest(F.expm1(ly), F.lit(0.0)).alias("forecast"),
                     F.greatest(F.expm1(ly - 1.2816 * F.col("sd")), F.lit(0.0)).alias("lower"),
                     F.greatest(F.expm1(ly + 1.2816 * F.col("sd")), F.lit(0.0)).alias("upper"))
 
 
-def daily_language_series(questions: DataFrame, langs: Iterable[str], since: _dt.date) -> DataFrame:
+def daily_language_series(questions: DataFrame, langs: Iterable[str]) -> DataFrame:
     """Daily occurrences per language with zeros filled between its first and last day."""
     langs = list(langs)
-    occ = (questions.where(on_or_after_day("creation_date", since))
+    ensure_checkpoint_dir(questions.sparkSession)
+    occ = (questions.where(F.col("creation_date").isNotNull())
            .select(day("creation_date").alias("d"), F.explode(tag_list("tags")).alias("langage"))
            .where(F.col("langage").isin(langs))
-           .groupBy("langage", "d").agg(F.count(F.lit(1)).cast("double").alias("y")))
+           .groupBy("langage", "d").agg(F.count(F.lit(1)).cast("double").alias("y")).checkpoint())
     span = occ.groupBy("langage").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     grid = span.select("langage", F.explode(F.sequence("lo", "hi")).alias("d"))
     return grid.join(occ, ["langage", "d"], "left").select("langage", "d", F.coalesce("y", F.lit(0.0)).alias("y"))
 
 
-def language_volume_changepoints(questions: DataFrame, langs: Iterable[str] = FOCUS_LANGUAGES,
-                                 since: _dt.date = _dt.date(2017, 1, 1), half_window: int = 28,
+def language_volume_changepoints(questions: DataFrame, langs: Iterable[str] = LANGUAGES, half_window: int = 28,
                                  threshold: float = 4.0) -> DataFrame:
     """Days where a language's daily volume shifts regime.
 
@@ -119,7 +121,7 @@ def language_volume_changepoints(questions: DataFrame, langs: Iterable[str] = FO
     Windows run per language over a zero-filled daily series, whose length is
     bounded by the calendar.
     """
-    s = daily_language_series(questions, langs, since)
+    s = daily_language_series(questions, langs)
     o = Window.partitionBy("langage").orderBy("d")
     before = o.rowsBetween(-half_window, -1)
     after = o.rowsBetween(0, half_window - 1)

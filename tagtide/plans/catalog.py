@@ -17,14 +17,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.config import FOCUS_LANGUAGES
 from tagtide.operators import audits, graph, language_trends, loading, marts, pushes, questions
 from tagtide.operators import regression, tag_stats, trends
 from tagtide.operators import validation
 from tagtide.plans import history, loads
 from tagtide.plans.marts import MODEL_TABLES
 from tagtide.plans.marts import build_marts as _build_marts
-from tagtide.session import configure, new_run_dir, workspace
+from tagtide.session import configure, ensure_checkpoint_dir, new_run_dir, workspace
 from tagtide.sinks import lake as lake_sink
 from tagtide.sinks.messages import publish_messages as publish
 from tagtide.sinks.tables import materialize
@@ -52,6 +51,12 @@ def _monthly(spark: SparkSession, root: str) -> DataFrame:
     return marts.monthly_language_counts(_union(spark, root))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """A small table that later steps read several times, computed once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _compare(spark: SparkSession, root: str) -> DataFrame:
     return marts.compare_activity(_monthly(spark, root), src.read_push_activity(spark, root))
 
@@ -167,13 +172,13 @@ def language_share_monthly(spark: SparkSession, root: str) -> DataFrame:
 def language_month_over_month(spark: SparkSession, root: str) -> DataFrame:
     """Each language's monthly occurrences against the calendar month before."""
     _start(spark)
-    return language_trends.language_month_over_month(_monthly(spark, root))
+    return language_trends.language_month_over_month(_kept(_monthly(spark, root)))
 
 
 def language_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """First, last and peak month of each language, its total and its last twelve months."""
     _start(spark)
-    return language_trends.language_lifecycle(_monthly(spark, root))
+    return language_trends.language_lifecycle(_kept(_monthly(spark, root)))
 
 
 def top_languages_per_month(spark: SparkSession, root: str) -> DataFrame:
@@ -185,8 +190,7 @@ def top_languages_per_month(spark: SparkSession, root: str) -> DataFrame:
 def python_share_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily python occurrences over all questions of the day, since 2017."""
     _start(spark)
-    u = _union(spark, root)
-    return language_trends.python_share_daily(marts.daily_volume(u), marts.daily_tag_volume(u))
+    return language_trends.python_share_daily(_union(spark, root))
 
 
 def focus_languages_before_after(spark: SparkSession, root: str) -> DataFrame:
@@ -214,9 +218,9 @@ def push_question_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_questions_per_language_month(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct questions per month and language, by HyperLogLog++."""
+    """Distinct questions per month and language, counted exactly."""
     _start(spark)
-    return language_trends.approx_distinct_questions_per_language_month(_union(spark, root))
+    return language_trends.distinct_questions_per_language_month(_union(spark, root))
 
 
 def approx_score_quantiles_by_language(spark: SparkSession, root: str) -> DataFrame:
@@ -234,31 +238,32 @@ def release_effect_regression(spark: SparkSession, root: str) -> DataFrame:
 def language_trajectory_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Languages grouped by the shape of their monthly curves (k-means)."""
     _start(spark)
-    return trends.language_trajectory_clusters(_monthly(spark, root))
+    return trends.language_trajectory_clusters(_kept(_monthly(spark, root)))
 
 
 def question_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Six-month forecast of monthly occurrences per language from a log-linear trend."""
     _start(spark)
-    return trends.question_volume_forecast(_monthly(spark, root))
+    u = _union(spark, root)
+    return trends.question_volume_forecast(_kept(marts.monthly_language_counts(u)), questions.last_complete_month(u))
 
 
 def language_volume_changepoints(spark: SparkSession, root: str) -> DataFrame:
-    """Days where a focus language's daily volume shifts regime."""
+    """Days where a language's daily volume shifts regime."""
     _start(spark)
-    return trends.language_volume_changepoints(_union(spark, root), FOCUS_LANGUAGES)
+    return trends.language_volume_changepoints(_union(spark, root))
 
 
 def language_rank_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Yearly rank of each language and its change from the year before."""
     _start(spark)
-    return language_trends.language_rank_yearly(marts.yearly_language_counts(_union(spark, root)))
+    return language_trends.language_rank_yearly(_kept(marts.yearly_language_counts(_union(spark, root))))
 
 
 def push_question_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per language, correlation of monthly questions with pushes shifted by -6..6 months."""
     _start(spark)
-    return language_trends.push_question_lead_lag(_compare(spark, root))
+    return language_trends.push_question_lead_lag(_kept(_compare(spark, root)))
 
 
 # Tags.
@@ -266,7 +271,8 @@ def push_question_lead_lag(spark: SparkSession, root: str) -> DataFrame:
 def rising_tags(spark: SparkSession, root: str) -> DataFrame:
     """The twenty tags that grew most over the last twelve months against the twelve before."""
     _start(spark)
-    return tag_stats.rising_tags(_union(spark, root))
+    u = _union(spark, root)
+    return tag_stats.rising_tags(u, questions.last_complete_month(u))
 
 
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -358,9 +364,9 @@ def repo_language_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_pushers_per_month(spark: SparkSession, root: str) -> DataFrame:
-    """Exact pushes and approximate distinct pushing accounts per month."""
+    """Distinct pushes and distinct pushing accounts per month, counted exactly."""
     _start(spark)
-    return pushes.approx_distinct_pushers_per_month(src.read_push_events(spark, root))
+    return pushes.distinct_pushers_per_month(src.read_push_events(spark, root))
 
 
 def push_activity_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from tagtide.oracles import EXACT_SQL, ORACLE_SQL, PARSED_SQL
 from tagtide.plans import catalog
-from tests.conftest import duck, table_root
+from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, table_root
 
 ROOTS = ("sf0.001", "odd")
 
@@ -21,24 +21,20 @@ def within(est: int, exact: int, rel: float = 0.02, absolute: int = 2) -> bool:
 
 
 @pytest.mark.parametrize("root", ROOTS)
-def test_distinct_pushers_within_bound(spark, root):
+def test_distinct_pushers(spark, root):
     path = table_root(root)
     got = {r["mois"]: (r["pushes"], r["pushers"]) for r in catalog.approx_distinct_pushers_per_month(spark, path).collect()}
     want = {r[0]: (r[1], r[2]) for r in duck(path).execute(EXACT_SQL["exact_distinct_pushers_per_month"]).fetchall()}
-    assert got.keys() == want.keys()
-    for k, (pushes, pushers) in want.items():
-        assert got[k][0] == pushes
-        assert within(got[k][1], pushers), (k, got[k], pushers)
+    assert got == want
 
 
 @pytest.mark.parametrize("root", ROOTS)
-def test_distinct_questions_within_bound(spark, root):
+def test_distinct_questions(spark, root):
     path = table_root(root)
     got = {(r["mois"], r["langage"]): r["distinct_questions"]
            for r in catalog.approx_distinct_questions_per_language_month(spark, path).collect()}
     want = {(r[0], r[1]): r[2] for r in duck(path).execute(EXACT_SQL["exact_distinct_questions_per_language_month"]).fetchall()}
-    assert got.keys() == want.keys()
-    assert all(within(got[k], v) for k, v in want.items())
+    assert got == want
 
 
 @pytest.mark.parametrize("root", ROOTS)
@@ -184,7 +180,9 @@ def test_build_marts_tables_match_their_statements(spark):
     got = {r["model"]: r["rows"] for r in catalog.build_marts(spark, path).collect()}
     from tagtide.plans.marts import MODEL_TABLES
     for query, table in MODEL_TABLES.items():
-        assert got[table] == con.execute(f"SELECT count(*) FROM ({ORACLE_SQL[query]})").fetchone()[0], table
+        want = rows_of_duck(con, ORACLE_SQL[query])
+        assert got[table] == sum(want.values()), table
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{catalog.warehouse(spark)}/{table}")), want, table)
 
 
 @pytest.mark.parametrize("root", ROOTS)

@@ -239,17 +239,13 @@ def test_only_one_whole_object_is_parsed(spark):
     assert judged == {"m0": None, **{f"m{i}": "malformed" for i in range(1, len(values))}}
 
 
-def test_trailing_window_since_day_and_filter_tags(spark):
-    rows = [(1, ts(2026, 6, 16, 0, 0, 5)), (2, ts(2026, 6, 16, 0, 0, 4)), (3, ts(2026, 6, 17, 0, 0, 5)),
-            (4, ts(2026, 6, 17, 0, 0, 6)), (5, None)]
-    q = spark.createDataFrame(rows, "id bigint, creation_date timestamp")
-    window = questions.trailing_window(q, ts(2026, 6, 17, 0, 0, 5), newest_first=True)
-    assert [r["id"] for r in window.collect()] == [3, 1]
-    assert sorted(r["id"] for r in questions.since_day(q, dt.date(2026, 6, 17)).collect()) == [3, 4]
-    tagged = spark.createDataFrame([("c",), ("c++",), ("python",), ("python-3.x",), ("Python",), (" python",)],
-                                   "tag string")
-    assert sorted(r["tag"] for r in questions.filter_tags(tagged, ["c", "python"]).collect()) == ["c", "python"]
-    assert [r["tag"] for r in questions.filter_tags(tagged, "c").collect()] == ["c"]
+def test_last_complete_month(spark):
+    def month(*days):
+        return questions.last_complete_month(spark.createDataFrame([(d,) for d in days], "creation_date timestamp"))
+
+    assert month(ts(2026, 6, 30, 12, 0, 0), None) == dt.date(2026, 6, 1)
+    assert month(ts(2026, 6, 29, 12, 0, 0)) == dt.date(2026, 5, 1)
+    assert month(None) == dt.date(1970, 1, 1)
 
 
 def test_insert_new_is_idempotent_per_load(spark, load_case):

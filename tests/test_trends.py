@@ -24,7 +24,7 @@ def test_changepoint_found_at_a_volume_jump(spark):
             qid += 1
             rows.append((qid, start + dt.timedelta(days=d), "python|pandas"))
     rows.append((qid + 1, None, "python"))  # an odd row without a date
-    got = trends.language_volume_changepoints(_questions(spark, rows), ["python"], dt.date(2021, 1, 1)).collect()
+    got = trends.language_volume_changepoints(_questions(spark, rows), ["python"]).collect()
     assert len(got) == 1
     assert got[0]["day"] == dt.date(2021, 4, 11) and got[0]["direction"] == "up"
     assert math.isclose(got[0]["mean_before"], 2.0) and math.isclose(got[0]["mean_after"], 12.0)
@@ -38,7 +38,7 @@ def _monthly(spark, series):
 
 def test_forecast_continues_a_log_linear_trend(spark):
     counts = [round(math.exp(3 + 0.05 * k)) - 1 for k in range(36)]
-    got = trends.question_volume_forecast(_monthly(spark, {"rust": counts}), horizon=3, start=dt.date(2020, 1, 1))
+    got = trends.question_volume_forecast(_monthly(spark, {"rust": counts}), dt.date(2022, 12, 1), horizon=3)
     rows = {r["horizon"]: r for r in got.collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[1]["mois"] == dt.date(2023, 1, 1)
@@ -56,7 +56,7 @@ def test_clusters_separate_rising_from_falling(spark):
     for i, lang in enumerate(["b1", "b2", "b3"]):
         series[lang] = [10 * (i + 1) * (months - k) for k in range(months)]
     got = {r["langage"]: r for r in trends.language_trajectory_clusters(
-        _monthly(spark, series), k=2, start=dt.date(2020, 1, 1)).collect()}
+        _monthly(spark, series), k=2).collect()}
     assert len({got[x]["cluster"] for x in ("a1", "a2", "a3")}) == 1
     assert len({got[x]["cluster"] for x in ("b1", "b2", "b3")}) == 1
     assert got["a1"]["cluster"] != got["b1"]["cluster"]
