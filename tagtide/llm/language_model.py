@@ -36,7 +36,7 @@ from tagtide.session import ensure_checkpoint_dir
 CLASSES = 16          # the last one is for all words outside the frequent ones
 FEATURE_ROWS = 1 << 15
 FREQUENT_WORDS = 1 << 19
-BATCH = 1 << 14
+BATCH = 1 << 15
 BLOCKS = 16
 END = np.uint64(1)    # the token behind a text
 START = np.uint64(2)  # stands before a text
