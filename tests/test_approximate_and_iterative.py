@@ -16,10 +16,6 @@ from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark,
 ROOTS = ("sf0.001", "odd")
 
 
-def within(est: int, exact: int, rel: float = 0.02, absolute: int = 2) -> bool:
-    return abs(est - exact) <= max(rel * exact, absolute)
-
-
 @pytest.mark.parametrize("root", ROOTS)
 def test_distinct_pushers(spark, root):
     path = table_root(root)
