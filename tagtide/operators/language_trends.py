@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.config import DAILY_SINCE, FOCUS_LANGUAGES, LANGUAGES, RELEASE_DATE
@@ -224,3 +224,52 @@ def push_question_lead_lag(compare: DataFrame, max_lag: int = 6, min_points: int
     r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.try_divide(F.col("_c"), F.sqrt(F.col("_vx") * F.col("_vy"))))
     return g.where(F.col("points") >= min_points).select(
         "langage", F.col("lag").cast("int"), "points", r.cast("double").alias("correlation"))
+
+
+def activity_years(monthly: DataFrame, pushes: DataFrame, release: _dt.date = RELEASE_DATE) -> DataFrame:
+    """Questions and pushes per language in the twelve-month years around ``release``.
+
+    Year 0 ends with the release month.  Push rows repeated exactly count once,
+    case variants of a language add up.  ``last_question`` and ``last_push`` are
+    the latest months seen, counted from the start of year 0.
+    """
+    zero = release.year * 12 + release.month - 11
+
+    def month() -> Column:
+        return F.year("mois") * 12 + F.month("mois") - F.lit(zero)
+
+    none = F.lit(None).cast("bigint")
+    q = _known_months(monthly).select("langage", month().alias("m"), F.col("nombre_questions").alias("questions"),
+                                      none.alias("pushes"))
+    p = (_known_months(pushes).where(F.col("langage").isNotNull() & F.col("nb_push").isNotNull()).distinct()
+         .select(F.lower("langage").alias("langage"), month().alias("m"), none.alias("questions"),
+                 F.col("nb_push").alias("pushes")))
+    return q.unionByName(p).groupBy("langage", F.floor(F.col("m") / 12).cast("int").alias("year")).agg(
+        F.coalesce(F.sum("questions"), F.lit(0)).alias("questions"),
+        F.coalesce(F.sum("pushes"), F.lit(0)).alias("pushes"),
+        F.max(F.when(F.col("questions").isNotNull(), F.col("m"))).alias("last_question"),
+        F.max(F.when(F.col("pushes").isNotNull(), F.col("m"))).alias("last_push"))
+
+
+def decline_or_less_asking(years: DataFrame) -> DataFrame:
+    """Whether a language declined after the release or its users merely ask less.
+
+    Compares each whole year after the release with the year before it, for
+    languages with both questions and pushes in that year: 'decline' if both
+    fell, 'less_asking' if only questions did, 'more_asking' if only pushes did,
+    else 'growth'.  ``years`` comes from ``activity_years``; it is small and read
+    several times.
+    """
+    newest = tuple(years.agg(F.max("last_question"), F.max("last_push")).first())
+    whole = 0 if None in newest else min(newest) // 12 - 1
+    before = years.where((F.col("year") == 0) & (F.col("questions") > 0) & (F.col("pushes") > 0)).select(
+        "langage", F.explode(F.array(*[F.lit(n) for n in range(1, whole + 1)]).cast("array<int>")).alias("year_after"),
+        F.col("questions").alias("questions_before"), F.col("pushes").alias("pushes_before"))
+    after = years.select("langage", F.col("year").alias("year_after"), F.col("questions").alias("_q"),
+                         F.col("pushes").alias("_p"))
+    j = before.join(after, ["langage", "year_after"], "left").fillna(0, ["_q", "_p"])
+    fewer_questions, fewer_pushes = F.col("_q") < F.col("questions_before"), F.col("_p") < F.col("pushes_before")
+    verdict = (F.when(fewer_questions & fewer_pushes, "decline").when(fewer_questions, "less_asking")
+               .when(fewer_pushes, "more_asking").otherwise("growth"))
+    return j.select("langage", "year_after", "questions_before", F.col("_q").alias("questions_after"),
+                    "pushes_before", F.col("_p").alias("pushes_after"), verdict.alias("verdict"))

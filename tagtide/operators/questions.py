@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.config import (BACKFILL_END, BACKFILL_START, CORE_COLUMNS, HISTORY_COLUMNS,
@@ -38,21 +38,26 @@ def all_questions(history: DataFrame, lake: DataFrame, since: _dt.datetime = HIS
 
 def all_questions_distinct(history: DataFrame, lake: DataFrame,
                            since: _dt.datetime = HISTORY_SINCE) -> DataFrame:
-    """One row per id, preferring the lake copy with the smallest ``source_file``.
+    """One row per id of history and lake, the lake copy preferred."""
+    return lake_or_else(lake, history.where(F.col("creation_date") >= start_of(since)), "history")
 
-    A per-id ``min(struct(rank, source_file, ...))`` keeps the choice in one hash
-    aggregate with a partial step, so ids copied many times shrink map-side.
+
+def lake_or_else(lake: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """One row per id: the lake copy with the smallest ``source_file``, else the row of ``other``.
+
+    ``origin`` is 'lake' or ``name``.  The choice is one ``min(struct(rank,
+    source_file, ...))`` per id with a partial step, so ids copied many times
+    shrink before the shuffle.
     """
-    h = (core(history.where(F.col("creation_date") >= start_of(since)))
-         .withColumn("_rank", F.lit(1)).withColumn("_file", F.lit(None).cast("string")))
+    rest = core(other).withColumn("_rank", F.lit(1)).withColumn("_file", F.lit(None).cast("string"))
     lk = (lake.select(*CORE_COLUMNS, F.col("source_file").alias("_file"))
           .withColumn("_rank", F.lit(0)))
-    both = h.unionByName(lk)
+    both = rest.unionByName(lk)
     payload = [c for c in CORE_COLUMNS if c != "id"]
     best = both.groupBy("id").agg(F.min(F.struct("_rank", "_file", *payload)).alias("_b"))
     return best.select(
         "id", *[F.col(f"_b.{c}").alias(c) for c in payload],
-        F.when(F.col("_b._rank") == 0, F.lit("lake")).otherwise(F.lit("history")).alias("origin"))
+        F.when(F.col("_b._rank") == 0, F.lit("lake")).otherwise(F.lit(name)).alias("origin"))
 
 
 def history_lake_overlap(history: DataFrame, lake: DataFrame,
@@ -80,6 +85,24 @@ def history_lake_overlap(history: DataFrame, lake: DataFrame,
                     F.coalesce(same_tags, F.lit(False)).alias("same_tags"))
 
 
+def question_versions(judged: DataFrame) -> DataFrame:
+    """Every version of each question in the message log, with the time span in which it held.
+
+    ``judged`` is the strictly judged log with ``publish_time`` and ``value``.
+    Redeliveries, and changes in keys other than the question's fields, start no
+    version; a return to earlier values does.  The last version has no end.
+    """
+    by_id = Window.partitionBy("id").orderBy("publish_time", "value")
+    fields = F.struct(*[c for c in CORE_COLUMNS if c != "id"])
+    starts = (judged.where(F.col("reject_reason").isNull())
+              .withColumn("_before", F.lag(fields).over(by_id))
+              .withColumn("_first", F.row_number().over(by_id) == 1)
+              .where(F.col("_first") | ~F.col("_before").eqNullSafe(fields)))
+    return starts.select(
+        "id", F.row_number().over(by_id).cast("int").alias("version"), *[c for c in CORE_COLUMNS if c != "id"],
+        F.col("publish_time").alias("valid_from"), F.lead("publish_time").over(by_id).alias("valid_to"))
+
+
 def question_tag_rows(questions: DataFrame) -> DataFrame:
     """One row per element of ``tags`` split on '|': NULL gives none, '' one empty tag."""
     return questions.select("id", "creation_date", F.explode(tag_list("tags")).alias("tag"))

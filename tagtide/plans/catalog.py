@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tagtide.operators import audits, graph, language_trends, loading, marts, pushes, questions
 from tagtide.operators import regression, tag_stats, trends
 from tagtide.operators import validation
-from tagtide.plans import history, loads
+from tagtide.plans import history, loads, relayout
 from tagtide.plans.marts import MODEL_TABLES
 from tagtide.plans.marts import build_marts as _build_marts
+from tagtide.plans.marts import refresh_marts as _refresh_marts
+from tagtide.plans.rebuild import rebuild_from_raw as _rebuild
 from tagtide.session import configure, ensure_checkpoint_dir, new_run_dir, workspace
 from tagtide.sinks import lake as lake_sink
 from tagtide.sinks.messages import publish_messages as publish
@@ -266,6 +268,13 @@ def push_question_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     return language_trends.push_question_lead_lag(_kept(_compare(spark, root)))
 
 
+def decline_or_less_asking(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and year since the AI chat release: a real decline, or only fewer questions."""
+    _start(spark)
+    years = language_trends.activity_years(_monthly(spark, root), src.read_push_activity(spark, root))
+    return language_trends.decline_or_less_asking(_kept(years))
+
+
 # Tags.
 
 def rising_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -416,11 +425,35 @@ def migrate_lake_layout(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the mixed daily and monthly lake files, once per distinct row, into a new root."""
     _start(spark)
     lake_root = posixpath.join(new_run_dir(spark, "migrate_lake_layout"), "lake")
-    rows = lake_sink.with_layout(src.core(src.read_lake(spark, root)).distinct())
-    lake_sink.write_days(rows, lake_root)
+    relayout.migrate(src.read_lake(spark, root), lake_root)
     return src.read_lake_layout(spark, lake_root)
 
 
+def repair_lake(spark: SparkSession, root: str) -> DataFrame:
+    """A clean lake with every question of lake and staging once and brace-list tags repaired."""
+    _start(spark)
+    lake_root = posixpath.join(new_run_dir(spark, "repair_lake"), "lake")
+    return relayout.repair_lake(spark, src.read_lake(spark, root), src.read_staging(spark, root), lake_root)
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Export what the lake lacks, rebuild the models and list every count that changed."""
+    _start(spark)
+    run = new_run_dir(spark, "refresh_marts")
+    history, lake = src.read_history(spark, root), src.read_lake(spark, root)
+    activity, models = src.read_push_activity(spark, root), posixpath.join(run, "warehouse")
+    _build_marts(spark, history, lake, activity, models)
+    return _refresh_marts(spark, history, lake, src.read_staging(spark, root), activity,
+                          posixpath.join(run, "lake"), models)
+
+
+def rebuild_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """All stores and models built anew from the raw inputs; the new monthly language counts."""
+    _start(spark)
+    return _rebuild(spark, src.read_history(spark, root), src.read_pages(spark, root), src.read_messages(spark, root),
+                    src.read_push_activity(spark, root), new_run_dir(spark, "rebuild_from_raw"))
+
+
 # Pages and backfill.
 
 def flatten_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -460,6 +493,14 @@ def backfill_tags(spark: SparkSession, root: str) -> DataFrame:
                           posixpath.join(run, "lake"))
 
 
+def backfill_total(spark: SparkSession, root: str) -> DataFrame:
+    """What the pending backfill comes to over all tags, in one row."""
+    _start(spark)
+    return loads.backfill_total(src.read_pages(spark, root),
+                                src.read_ledger(spark, src.table_path(root, "backfill_ledger")),
+                                src.read_staging(spark, root))
+
+
 def publish_messages(spark: SparkSession, root: str) -> DataFrame:
     """One message per item of the daily fetch pages, appended to a message folder."""
     _start(spark)
@@ -469,6 +510,17 @@ def publish_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder).select("page_id", "position", "value")
 
 
+def load_published_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the items of the daily fetches, then load staging from the message folder alone."""
+    _start(spark)
+    run = new_run_dir(spark, "load_published_messages")
+    folder = posixpath.join(run, "messages")
+    publish(_flatten(src.read_pages(spark, root).where(F.col("tag").isNull())), folder)
+    return msg_streams.stream_load_messages(
+        spark, folder, src.read_staging(spark, root), posixpath.join(run, "staging"), posixpath.join(run, "rejects"),
+        posixpath.join(run, "checkpoint"))
+
+
 def daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Daily fetch pages to messages, new questions into staging, touched days into the lake."""
     _start(spark)
@@ -512,6 +564,12 @@ def first_version_per_question(spark: SparkSession, root: str) -> DataFrame:
                         "received_at")
 
 
+def question_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each question in the message log and when it held."""
+    _start(spark)
+    return questions.question_versions(_judged(spark, root, ("publish_time", "value")))
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """What one load of the whole log would receive, accept, reject, insert and find duplicated."""
     _start(spark)
@@ -556,6 +614,15 @@ def stream_daily_question_counts(spark: SparkSession, root: str) -> DataFrame:
         posixpath.join(run, "counts"), posixpath.join(run, "checkpoint"))
 
 
+def stream_language_counts_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Running monthly counts per language tag, from the message stream."""
+    _start(spark)
+    run = new_run_dir(spark, "stream_language_counts_monthly")
+    return msg_streams.stream_language_counts_monthly(
+        spark, src.table_path(root, "queue_messages"), posixpath.join(run, "seen"),
+        posixpath.join(run, "counts"), posixpath.join(run, "checkpoint"))
+
+
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of rejected messages per reason, from the message stream."""
     _start(spark)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.operators import marts
+from tagtide.operators.loading import new_rows
 from tagtide.operators.questions import all_questions
+from tagtide.session import ensure_checkpoint_dir
+from tagtide.sinks.lake import add_to_days, with_layout
 from tagtide.sinks.tables import materialize
+from tagtide.sources.tables import core, read_lake_layout
 
 MODEL_TABLES = {
     "all_questions": "questions_completes",
@@ -42,3 +48,48 @@ def build_marts(spark: SparkSession, history: DataFrame, lake: DataFrame, pushes
     monthly = spark.read.parquet(path("evolution_langages_par_annee"))
     counts["comparaison_so_github"] = materialize(marts.compare_activity(monthly, pushes), path("comparaison_so_github"))
     return spark.createDataFrame(sorted(counts.items()), "model string, rows bigint")
+
+
+# The four models that hold one count per period, with their period and language columns.
+COUNT_TABLES = {
+    "questions_ia_dans_le_temps": ("jour", None),
+    "impact_ia_sur_python": ("jour", None),
+    "avant_apres_chatgpt": ("jour", "langage"),
+    "evolution_langages_par_annee": ("mois", "langage"),
+}
+
+
+def stored_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every count of the stored models in one table: ``model, periode, langage, count``."""
+    parts = []
+    for model, (period, language) in COUNT_TABLES.items():
+        name = F.col(language) if language else F.lit(None).cast("string")
+        parts.append(spark.read.parquet(posixpath.join(warehouse, model)).select(
+            F.lit(model).alias("model"), F.to_date(period).alias("periode"), name.alias("langage"),
+            F.col("nombre_questions").alias("count")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_marts(spark: SparkSession, history: DataFrame, lake: DataFrame, staging: DataFrame, pushes: DataFrame,
+                  lake_root: str, warehouse: str) -> DataFrame:
+    """Export the staging questions that the lake lacks, rebuild the models, return every changed count.
+
+    The lake is ``lake`` (read-only here) plus the folder ``lake_root``, which
+    takes the new rows.  Changes are found by comparing the stored counts with
+    the rebuilt ones, so a run that stopped between export and rebuild is made
+    good, and fully reported, by the next one.
+    """
+    ensure_checkpoint_dir(spark)
+    before = stored_counts(spark, warehouse).checkpoint()
+
+    def whole_lake() -> DataFrame:
+        return core(lake).unionByName(core(read_lake_layout(spark, lake_root)))
+
+    add_to_days(with_layout(new_rows(core(staging), whole_lake())), lake_root)
+    build_marts(spark, history, whole_lake(), pushes, warehouse)
+    zero = F.lit(0).cast("bigint")
+    both = before.withColumnRenamed("count", "old_count").withColumn("new_count", zero).unionByName(
+        stored_counts(spark, warehouse).withColumnRenamed("count", "new_count").withColumn("old_count", zero))
+    return (both.groupBy("model", "periode", "langage")
+            .agg(F.sum("old_count").alias("old_count"), F.sum("new_count").alias("new_count"))
+            .where(F.col("old_count") != F.col("new_count")))

@@ -19,9 +19,10 @@ from tagtide.functions.time import day, month_start, start_of
 from tagtide.sources.tables import core
 
 
-def with_layout(questions: DataFrame) -> DataFrame:
-    """Core columns plus ``date`` (first day of the UTC month) and ``day`` (the UTC date)."""
-    return core(questions).withColumn("date", month_start("creation_date")).withColumn("day", day("creation_date"))
+def with_layout(questions: DataFrame, *further: str) -> DataFrame:
+    """Core and ``further`` columns plus ``date`` (first day of the UTC month) and ``day`` (the UTC date)."""
+    rows = core(questions, *further)
+    return rows.withColumn("date", month_start("creation_date")).withColumn("day", day("creation_date"))
 
 
 def on_day(questions: DataFrame, d: _dt.date) -> DataFrame:
@@ -45,13 +46,21 @@ def write_parallelism(spark) -> int:
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
+def _by_day(rows: DataFrame, max_records_per_file: int):
+    n = write_parallelism(rows.sparkSession)
+    return (rows.repartitionByRange(n, "day", "id").sortWithinPartitions("day", "id").write
+            .option("maxRecordsPerFile", max_records_per_file).partitionBy("date", "day"))
+
+
 def write_days(rows: DataFrame, lake_root: str, max_records_per_file: int = 1_000_000) -> None:
     """Write laid-out rows, replacing only the ``(date, day)`` folders they touch."""
-    n = write_parallelism(rows.sparkSession)
-    (rows.repartitionByRange(n, "day", "id").sortWithinPartitions("day", "id").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy("date", "day").parquet(lake_root))
+    (_by_day(rows, max_records_per_file).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(lake_root))
+
+
+def add_to_days(rows: DataFrame, lake_root: str, max_records_per_file: int = 1_000_000) -> None:
+    """Write laid-out rows beside those that their day folders already hold."""
+    _by_day(rows, max_records_per_file).mode("append").parquet(lake_root)
 
 
 def export_day(staging: DataFrame, lake_root: str, d: _dt.date) -> DataFrame:

@@ -53,9 +53,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def core(df: DataFrame) -> DataFrame:
-    """The six core question columns, in order, with their canonical types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CORE_SCHEMA.fields])
+def core(df: DataFrame, *further: str) -> DataFrame:
+    """The six core question columns, in order, with their canonical types, then ``further`` ones."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CORE_SCHEMA.fields], *further)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -120,16 +120,16 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, LEDGER_SCHEMA).select("tag")
 
 
-def read_lake_layout(spark: SparkSession, lake_root: str) -> DataFrame:
+def read_lake_layout(spark: SparkSession, lake_root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
     """A lake written in the ``date=<month>/day=<day>`` layout, with both partition columns.
 
     Filters on ``date`` or ``day`` prune folders.  A lake that does not exist
     yet reads as empty.
     """
     if not path_exists(spark, lake_root):
-        return spark.createDataFrame([], LAKE_SCHEMA)
-    return (spark.read.schema(LAKE_SCHEMA).option("basePath", lake_root).parquet(lake_root)
-            .select(*LAKE_SCHEMA.fieldNames()))
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", lake_root).parquet(lake_root)
+            .select(*schema.fieldNames()))
 
 
 def stream_path(path: str) -> str:

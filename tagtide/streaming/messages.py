@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tagtide.functions.time import day
 from tagtide.operators.loading import new_rows
+from tagtide.operators.marts import monthly_language_counts
 from tagtide.operators.validation import first_per_id, split_rejects, validate_messages_strict
 from tagtide.sinks.tables import write_load
 from tagtide.sources.tables import CORE_SCHEMA, core, read_loads, stream_path
@@ -29,8 +30,15 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("delivery_attempt", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()),
     T.StructField("value", T.StringType()),
+    # Only messages that this package published carry their place in a fetch.
+    T.StructField("page", T.IntegerType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
 ])
 
+# What makes a version of a question the first; messages from elsewhere have no page.
+VERSION_ORDER = ("received_at", "page", "page_id", "position", "value")
+
 REJECT_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
@@ -38,12 +46,12 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-VERSION_SCHEMA = T.StructType([*CORE_SCHEMA.fields, T.StructField("received_at", T.TimestampType()),
-                               T.StructField("value", T.StringType())])
-SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-                            T.StructField("value", T.StringType()), T.StructField("jour", T.DateType())])
+ORDER_FIELDS = [MESSAGE_SCHEMA[c] for c in VERSION_ORDER]
+VERSION_SCHEMA = T.StructType([*CORE_SCHEMA.fields, *ORDER_FIELDS])
 DAY_COUNT_SCHEMA = T.StructType([T.StructField("jour", T.DateType()),
                                  T.StructField("nombre_questions", T.LongType())])
+MONTH_COUNT_SCHEMA = T.StructType([T.StructField("mois", T.TimestampType()), T.StructField("langage", T.StringType()),
+                                   T.StructField("nombre_questions", T.LongType())])
 REASON_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -64,10 +72,14 @@ def drain_messages(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _judge(batch: DataFrame) -> DataFrame:
+    return validate_messages_strict(batch, extra=VERSION_ORDER[1:])
+
+
 def _first_accepted(judged: DataFrame) -> DataFrame:
-    """First accepted version per id: earliest ``received_at``, then smallest ``value``."""
+    """First accepted version per id, by ``VERSION_ORDER``."""
     acc, _ = split_rejects(judged)
-    return first_per_id(acc, ["received_at", "value"], carry=("message_id",))
+    return first_per_id(acc, VERSION_ORDER).select(*VERSION_SCHEMA.fieldNames())
 
 
 def _quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
@@ -93,10 +105,10 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
     versions = versions or f"{checkpoint.rstrip('/')}-versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = validate_messages_strict(batch, extra=("value",)).persist()
+        judged = _judge(batch).persist()
         write_load(judged.where(F.col("reject_reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()),
                    rejects, f"{load}-{batch_id}")
-        state.write_batch(_first_accepted(judged).select(*VERSION_SCHEMA.fieldNames()), versions, batch_id)
+        state.write_batch(_first_accepted(judged), versions, batch_id)
         judged.unpersist()
 
     drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
@@ -104,35 +116,50 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
     if last is not None:
         load_id = f"{load}-{last}"
         stored = staging.select("id").unionByName(read_loads(spark, target, exclude=load_id).select("id"))
-        first = first_per_id(state.read_before(spark, versions, VERSION_SCHEMA, None), ["received_at", "value"])
+        first = first_per_id(state.read_before(spark, versions, VERSION_SCHEMA, None), VERSION_ORDER)
         write_load(core(new_rows(first, stored)), target, load_id)
     return read_loads(spark, target)
 
 
+def _count_first_versions(spark: SparkSession, source: str, seen: str, counts: str, checkpoint: str, max_files: int,
+                          schema: T.StructType, count) -> DataFrame:
+    """Drain the log, then store and return ``count`` of every question's first version so far.
+
+    Each batch keeps its first version of every id in ``seen``; the counts are
+    taken over the first of all, so an earlier version that arrives later
+    replaces the one counted.  ``seen`` and ``counts`` are versioned by batch id
+    and belong to ``checkpoint``; a new checkpoint needs new state folders.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(_first_accepted(_judge(batch)), seen, batch_id)
+
+    drain_messages(read_message_stream(spark, source, max_files), handle, checkpoint)
+    last = state.last_batch(spark, seen, VERSION_SCHEMA)
+    if last is not None:
+        first = first_per_id(state.read_before(spark, seen, VERSION_SCHEMA, None), VERSION_ORDER)
+        state.write_batch(count(first), counts, last)
+    return state.latest_version(spark, counts, schema)
+
+
 def stream_daily_question_counts(spark: SparkSession, source: str, seen: str, counts: str, checkpoint: str,
                                  max_files_per_trigger: int = 100) -> DataFrame:
     """Running count of distinct accepted question ids per UTC creation day.
 
-    ``seen`` and ``counts`` are versioned by batch id and belong to
-    ``checkpoint``; a new checkpoint needs new state folders.
-
     An id counts once, on the day of its first version, however often it is
-    redelivered or republished.  Each batch keeps its earliest version of every
-    id; the counts are taken over the earliest of all, so an earlier version
-    that arrives later moves its question to the right day.
+    redelivered or republished.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = _first_accepted(validate_messages_strict(batch, extra=("value",)))
-        state.write_batch(first.select("id", "received_at", "value", day("creation_date").alias("jour")), seen, batch_id)
+    def per_day(first: DataFrame) -> DataFrame:
+        return first.groupBy(day("creation_date").alias("jour")).agg(F.count(F.lit(1)).alias("nombre_questions"))
 
-    drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    last = state.last_batch(spark, seen, SEEN_SCHEMA)
-    if last is not None:
-        first = state.read_before(spark, seen, SEEN_SCHEMA, None).groupBy("id").agg(
-            F.min(F.struct("received_at", "value", "jour")).alias("first"))
-        days = first.groupBy(F.col("first.jour").alias("jour")).agg(F.count(F.lit(1)).alias("nombre_questions"))
-        state.write_batch(days, counts, last)
-    return state.latest_version(spark, counts, DAY_COUNT_SCHEMA)
+    return _count_first_versions(spark, source, seen, counts, checkpoint, max_files_per_trigger, DAY_COUNT_SCHEMA,
+                                 per_day)
+
+
+def stream_language_counts_monthly(spark: SparkSession, source: str, seen: str, counts: str, checkpoint: str,
+                                   max_files_per_trigger: int = 100) -> DataFrame:
+    """Running monthly occurrences of each language tag, over the first version of every question."""
+    return _count_first_versions(spark, source, seen, counts, checkpoint, max_files_per_trigger, MONTH_COUNT_SCHEMA,
+                                 monthly_language_counts)
 
 
 def stream_reject_counts(spark: SparkSession, source: str, rejects: str, counts: str, checkpoint: str,
