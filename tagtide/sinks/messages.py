@@ -11,14 +11,17 @@ from tagtide.sinks.tables import append
 def message_rows(items: DataFrame) -> DataFrame:
     """One message per item, with the columns of the message log.
 
-    ``items`` holds ``page, page_id, position, fetched_at, item`` (the item's JSON
+    ``items`` holds ``page_id, position, fetched_at, item`` (the item's JSON
     text), as ``flatten_pages`` yields them; the message id is
     ``<page_id>-<position>``.  A message is published and received when its page
     was fetched, so that draining the folder keeps the version fetched first.
+    Among pages fetched at the same time the lower ``page`` comes first, if items
+    have that column.
     """
+    page = F.col("page") if "page" in items.columns else F.lit(None).cast("int").alias("page")
     return items.select(F.concat_ws("-", "page_id", "position").alias("message_id"),
                         F.col("fetched_at").alias("publish_time"), F.lit(1).alias("delivery_attempt"),
-                        F.col("fetched_at").alias("received_at"), F.col("item").alias("value"), "page", "page_id", "position")
+                        F.col("fetched_at").alias("received_at"), F.col("item").alias("value"), page, "page_id", "position")
 
 
 def publish_messages(items: DataFrame, target: str) -> int:

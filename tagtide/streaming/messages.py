@@ -30,7 +30,11 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("delivery_attempt", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()),
     T.StructField("value", T.StringType()),
-    # Only messages that this package published carry their place in a fetch.
+])
+
+# Messages that this package published also carry their place in a fetch; others read as NULL there.
+STREAM_SCHEMA = T.StructType([
+    *MESSAGE_SCHEMA.fields,
     T.StructField("page", T.IntegerType()),
     T.StructField("page_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
@@ -46,7 +50,7 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-ORDER_FIELDS = [MESSAGE_SCHEMA[c] for c in VERSION_ORDER]
+ORDER_FIELDS = [STREAM_SCHEMA[c] for c in VERSION_ORDER]
 VERSION_SCHEMA = T.StructType([*CORE_SCHEMA.fields, *ORDER_FIELDS])
 DAY_COUNT_SCHEMA = T.StructType([T.StructField("jour", T.DateType()),
                                  T.StructField("nombre_questions", T.LongType())])
@@ -56,7 +60,7 @@ REASON_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.S
 
 
 def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
-    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(stream_path(source)))
 
 
