@@ -177,5 +177,5 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_matches(docs, benchmark, seed_words, coverage).select(F.col("row").alias("_row")).distinct()
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("_row"), "left_anti")
+    found = benchmark_matches(docs, benchmark, seed_words, coverage).select(F.col("row").alias("__row__")).distinct()
+    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("__row__"), "left_anti")

@@ -175,10 +175,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, references: DataFrame
                       known_lines: int = KNOWN_LINES) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold.
 
-    Adds ``_n_lines``, the lines before, and ``_n_dropped``.  ``references``
-    defaults to the counts over ``docs`` itself.  The text of a document all of
-    whose lines go is empty.
+    Adds ``_n_lines``, the lines before, and ``_n_dropped``, in place of columns
+    of those names.  ``references`` defaults to the counts over ``docs`` itself.
+    The text of a document all of whose lines go is empty.
     """
+    docs = docs.drop("_n_lines", "_n_dropped")
     ensure_checkpoint_dir(docs.sparkSession)
     frequent = (references or line_references(docs)).where(F.col("refs") >= min_docs).checkpoint()
     filters = build_filters(frequent)
@@ -190,7 +191,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, references: DataFrame
         return None if shard_of(key) in filters and key in filters[shard_of(key)] else False
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    schema = ", ".join([*fields, "_n_lines bigint", "_n_dropped bigint", "_doubts array<binary>"])
+    schema = ", ".join([*fields, "_n_lines bigint", "_n_dropped bigint", "__doubts__ array<binary>"])
     names = docs.columns
     at = names.index("text")
 
@@ -202,12 +203,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, references: DataFrame
             columns[at] = pa.array(text, pa.binary()).cast(columns[at].type)
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(n, pa.int64()), pa.array(dropped, pa.int64()),
-                 pa.array(doubts, pa.list_(pa.binary()))], [*rows.schema.names, "_n_lines", "_n_dropped", "_doubts"])
+                 pa.array(doubts, pa.list_(pa.binary()))], [*rows.schema.names, "_n_lines", "_n_dropped", "__doubts__"])
 
     def cut_confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in slices(batches):
             raw, columns = data.tobytes(), list(rows.columns)
-            shared = [set(x or ()) for x in rows.column("_shared").to_pylist()]
+            shared = [set(x or ()) for x in rows.column("__shared__").to_pylist()]
             text, _, dropped, _ = zip(*(_drop(raw[a:b], s.__contains__) for a, b, s in
                                         zip(bounds[:-1], bounds[1:], shared)))
             columns[at] = pa.array(text, pa.binary()).cast(columns[at].type)
@@ -216,11 +217,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, references: DataFrame
             yield pa.RecordBatch.from_arrays(columns, rows.schema.names).select([*names, "_n_lines", "_n_dropped"])
 
     marked = docs.mapInArrow(cut, schema)
-    sure = marked.where(F.size("_doubts") == 0).drop("_doubts")
+    sure = marked.where(F.size("__doubts__") == 0).drop("__doubts__")
     # Rows with lines to look up; equal rows share a lookup.
-    doubtful = marked.where(F.size("_doubts") > 0).withColumn("_row", F.xxhash64("text", "_n_dropped"))
-    shared = (doubtful.select("_row", F.explode("_doubts").alias("key")).distinct()
-              .join(frequent.select("key"), "key").groupBy("_row").agg(F.collect_list("key").alias("_shared")))
-    columns = [*[F.col(f"`{c}`") for c in names], "_n_lines", "_n_dropped", "_shared"]
-    settled = doubtful.join(shared, "_row", "left").select(*columns).mapInArrow(cut_confirmed, schema.rpartition(",")[0])
+    doubtful = marked.where(F.size("__doubts__") > 0).withColumn("__row__", F.xxhash64("text", "_n_dropped"))
+    shared = (doubtful.select("__row__", F.explode("__doubts__").alias("key")).distinct()
+              .join(frequent.select("key"), "key").groupBy("__row__").agg(F.collect_list("key").alias("__shared__")))
+    columns = [*[F.col(f"`{c}`") for c in names], "_n_lines", "_n_dropped", "__shared__"]
+    settled = doubtful.join(shared, "__row__", "left").select(*columns).mapInArrow(cut_confirmed, schema.rpartition(",")[0])
     return sure.unionByName(settled)

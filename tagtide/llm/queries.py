@@ -26,9 +26,10 @@ def _share(buckets: int) -> Column:
 def reshard_documents(spark: SparkSession, table_root: str) -> DataFrame:
     """Grow a layout of 12 hashed shards to 16 equal ones and list what each new shard holds."""
     path = new_run_dir(spark, "shards")
-    resharding.reshard(table(spark, table_root, "documents"), F.pmod(F.xxhash64("doc_id"), F.lit(12)), 12, 16, path)
+    docs = table(spark, table_root, "documents")
+    resharding.reshard(docs, F.pmod(F.xxhash64("doc_id"), F.lit(12)), 12, 16, path, changed_only=False)
     # The crc is taken from the files as written.
-    narrow = spark.read.parquet(path).select(
+    narrow = resharding.read_shards(docs, path).select(
         "doc_id", resharding.text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         "shard", "_old", "_run", "_rank")
     return resharding.with_slots(narrow).select(

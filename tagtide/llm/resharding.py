@@ -3,13 +3,15 @@
 Old shard sizes and new capacities form a transport problem: keeping a byte
 costs nothing, moving it costs one.  A minimum-cost flow says how many bytes
 each old shard sends where.  Inside an old shard documents have a fixed order,
-and the flow cuts that order into blocks of bytes: the first block stays, the
-others move.  New shards therefore differ from their capacity by about one
-document per block.  Only shards that gain or lose a block are written again.
+longest first, and the flow cuts that order into blocks of bytes: the first
+block stays, the others move.  New shards therefore differ from their capacity
+by about one short document per block.  Only shards that gain or lose a block
+need to be written again.
 
 A document weighs the UTF-8 bytes of its text plus one; a null text weighs one.
 Rows without a doc_id are spread by their text; repeated rows all keep a place
-of their own.  An empty table gives empty shards.
+of their own.  An empty table gives empty shards.  Of the input's columns only
+``shard``, ``_old``, ``_run`` and ``_rank`` are replaced.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Rows of an old shard are ordered in runs of about this many bytes, one task each.
 RUN_BYTES = 64 << 20
@@ -99,7 +102,7 @@ def assign_shards(docs: DataFrame, current: Column, old_shards: int, new_shards:
     before = (placed.groupBy("_old", "_run").agg(F.sum("_size").alias("_bytes"))
               .withColumn("_before", F.sum("_bytes").over(Window.partitionBy("_old").orderBy("_run")) - F.col("_bytes"))
               .drop("_bytes"))
-    order = Window.partitionBy("_old", "_run").orderBy("doc_id", F.xxhash64("text"))
+    order = Window.partitionBy("_old", "_run").orderBy(F.desc("_size"), "doc_id", F.xxhash64("text"))
     ranked = (placed.withColumn("_rank", F.row_number().over(order))
               .withColumn("_at", F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
               .join(before, ["_old", "_run"])
@@ -121,17 +124,27 @@ def touched_shards(moves: list[Transfer]) -> list[int]:
     return sorted({s for m in moves if m.old != m.new for s in (m.old, m.new)})
 
 
-def reshard(docs: DataFrame, current: Column, old_shards: int, new_shards: int, path: str) -> list[int]:
+def reshard(docs: DataFrame, current: Column, old_shards: int, new_shards: int, path: str,
+            changed_only: bool = True) -> list[int]:
     """Write the changed shards of ``docs`` below ``path``, one folder ``shard=N`` each; return their numbers.
 
-    Shards that keep exactly their rows are not written; their present files stay valid.
+    Shards that keep exactly their rows are not written, as their present files
+    stay valid, unless ``changed_only`` is false: then ``path`` gets a whole copy.
     """
     assigned, moves = assign_shards(docs, current, old_shards, new_shards)
     touched = touched_shards(moves)
-    assigned.where(F.col("shard").isin(touched)).write.partitionBy("shard").parquet(path)
+    written = assigned.where(F.col("shard").isin(touched)) if changed_only else assigned
+    written.write.partitionBy("shard").parquet(path)
     return touched
 
 
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """The shards of ``docs`` that ``reshard`` wrote to ``path``, which may be none."""
+    added = ("_old", "_run", "_rank", "shard")
+    schema = StructType([f for f in docs.schema if f.name not in added] + [StructField(c, IntegerType()) for c in added])
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
 def with_slots(shards: DataFrame) -> DataFrame:
     """Number the rows of each shard from 0 without gaps, from their places in the old runs."""
     part = ["shard", "_old", "_run"]

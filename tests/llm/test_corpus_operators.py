@@ -102,6 +102,24 @@ def test_resharding_keeps_every_row_and_numbers_it(spark, docs, none):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * longest
     assigned, moves = resharding.assign_shards(none, current, 3, 4)
     assert assigned.count() == 0 and moves == []
+    resharding.reshard(none, current, 3, 4, f"{folder}/none")
+    assert resharding.read_shards(none, f"{folder}/none").count() == 0
+
+
+def test_new_shards_are_even_and_even_shards_stay(spark):
+    sizes = [5000, 3000, *range(1, 200)] * 3
+    docs = spark.createDataFrame([(i, "x" * n) for i, n in enumerate(sizes)], "doc_id int, text string")
+    assigned, _ = resharding.assign_shards(docs, F.col("doc_id") % 3, 3, 4)
+    filled = [r.size for r in assigned.groupBy("shard").agg(F.sum(resharding.text_size()).alias("size")).collect()]
+    assert len(filled) == 4 and max(filled) - min(filled) <= 300
+
+    folder = tempfile.mkdtemp(prefix="shards-", dir="/tmp")
+    even = spark.createDataFrame([(i, "text") for i in range(8)], "doc_id int, text string")
+    assert resharding.reshard(even, F.col("doc_id") % 2, 2, 2, f"{folder}/changed") == []
+    assert resharding.read_shards(even, f"{folder}/changed").count() == 0
+    resharding.reshard(even, F.col("doc_id") % 2, 2, 2, f"{folder}/all", changed_only=False)
+    kept = resharding.read_shards(even, f"{folder}/all").collect()
+    assert sorted((r.doc_id, r.shard) for r in kept) == [(i, i % 2) for i in range(8)]
 
 
 def _repetition(t: str | None) -> tuple:
@@ -357,7 +375,7 @@ def test_pipeline_stages_take_odd_rows(spark, docs, none):
     import corpus_pipeline
 
     folder = tempfile.mkdtemp(prefix="corpus-", dir="/tmp")
-    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.withColumn("_row", F.lit("x")).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, _prose(7, 80))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, folder)
     kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
