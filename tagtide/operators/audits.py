@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import json as J
@@ -94,28 +94,33 @@ def ingest_lag_daily(judged: DataFrame) -> DataFrame:
     ``judged`` is the strict judgement of the log carrying ``publish_time``.
     Each message id counts once (a redelivery keeps id, value and publish
     time).  The median is the smallest lag with at least half of the day's
-    messages at or below it, found exactly from counts per ``(day, lag)``: a
-    running sum over a day's distinct lags (a spillable window) instead of an
-    in-memory collection of every lag of the day.
+    messages at or below it.  Counts per day and hour of lag show in which hour
+    it lies; only the lags of that hour are then put in order, so no task sorts
+    all lags of a busy day.
     """
-    from pyspark.sql import Window
-
     acc = judged.where(F.col("reject_reason").isNull())
     per_msg = (acc.groupBy("message_id")
                .agg(F.min(F.struct("publish_time", "creation_date")).alias("_m"))
                .select(day(F.col("_m.publish_time")).alias("day"),
                        (F.unix_seconds(F.col("_m.publish_time")) - F.unix_seconds(F.col("_m.creation_date")))
                        .alias("lag")))
-    per_lag = per_msg.groupBy("day", "lag").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("day").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("day")
-    ranked = per_lag.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(whole))
-    median = ranked.where(F.col("cum") * 2 >= F.col("n")).groupBy("day").agg(F.min("lag").alias("median_lag"))
-    stats = per_lag.groupBy("day").agg(
-        F.sum("c").cast("bigint").alias("messages"), F.max("lag").alias("max_lag"),
-        F.sum(F.when(F.col("lag") > 86400, F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("late"))
-    return stats.join(median, "day").select("day", "messages", F.col("median_lag").cast("bigint"),
-                                            F.col("max_lag").cast("bigint"), "late")
+    per_lag = (per_msg.where(F.col("day").isNotNull()).groupBy("day", "lag").agg(F.count(F.lit(1)).alias("c"))
+               .withColumn("hour", F.floor(F.col("lag") / 3600)))
+    by_day = Window.partitionBy("day")
+    per_hour = per_lag.groupBy("day", "hour").agg(
+        F.sum("c").alias("in_hour"), F.max("lag").alias("longest"),
+        F.sum(F.when(F.col("lag") > 86400, F.col("c")).otherwise(F.lit(0))).alias("late_in_hour"))
+    hours = per_hour.select(
+        "day", "hour", "in_hour", (F.sum("in_hour").over(by_day.orderBy("hour")) - F.col("in_hour")).alias("before"),
+        F.sum("in_hour").over(by_day).alias("messages"), F.max("longest").over(by_day).alias("max_lag"),
+        F.sum("late_in_hour").over(by_day).alias("late"))
+    middle = hours.where((F.col("before") * 2 < F.col("messages"))
+                         & ((F.col("before") + F.col("in_hour")) * 2 >= F.col("messages"))).drop("in_hour")
+    upto = F.col("before") + F.sum("c").over(by_day.orderBy("lag"))
+    return (per_lag.join(middle, ["day", "hour"]).withColumn("upto", upto)
+            .where(F.col("upto") * 2 >= F.col("messages"))
+            .groupBy("day", "messages", "max_lag", "late").agg(F.min("lag").alias("median_lag"))
+            .select("day", "messages", "median_lag", "max_lag", "late"))
 
 
 def pending_backfill_tags(pages: DataFrame, ledger: DataFrame) -> DataFrame:

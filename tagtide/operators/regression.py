@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.config import FOCUS_LANGUAGES
@@ -46,26 +46,21 @@ def segmented_fit(series: DataFrame, break_t: int) -> DataFrame:
     a, b from the first segment; c and d from the jump in level and slope at k.
     r2 = 1 - SSE / SST, NULL when y is constant.
     """
-    post = F.col("t") >= break_t
-    s = series.withColumn("post", post)
-    seg = s.groupBy("langage", "post").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
-        F.var_pop("t").alias("vt"), F.var_pop("y").alias("vy"), F.covar_pop("t", "y").alias("cty"))
-    seg = seg.withColumn("slope", F.col("cty") / F.col("vt")).withColumn(
-        "icpt", F.col("my") - F.col("slope") * F.col("mt")).withColumn(
-        "sse", F.col("n") * (F.col("vy") - F.col("cty") * F.col("cty") / F.col("vt")))
-    pre = seg.where(~F.col("post")).select("langage", F.col("icpt").alias("a"), F.col("slope").alias("b"),
-                                           F.col("sse").alias("sse1"))
-    aft = seg.where(F.col("post")).select("langage", F.col("icpt").alias("a2"), F.col("slope").alias("b2"),
-                                          F.col("sse").alias("sse2"))
-    tot = s.groupBy("langage").agg((F.count(F.lit(1)) * F.var_pop("y")).alias("sst"))
-    j = pre.join(aft, "langage").join(tot, "langage")
-    d = F.col("b2") - F.col("b")
-    c = F.col("a2") + F.lit(break_t) * F.col("b2") - (F.col("a") + F.lit(break_t) * F.col("b"))
-    sse = F.greatest(F.col("sse1") + F.col("sse2"), F.lit(0.0))
-    return j.select("langage", F.col("a").alias("baseline"), F.col("b").alias("slope"),
-                    c.alias("level_change"), d.alias("slope_change"),
-                    F.when(F.col("sst") > 0, F.lit(1.0) - sse / F.col("sst")).alias("r2"))
+    def line(part: Column) -> Column:
+        t, y = F.when(part, F.col("t")), F.when(part, F.col("y"))
+        slope = F.covar_pop(t, y) / F.var_pop(t)
+        return F.struct(slope.alias("slope"), (F.avg(y) - slope * F.avg(t)).alias("start"),
+                        (F.count(t) * (F.var_pop(y) - slope * F.covar_pop(t, y))).alias("sse"))
+
+    fits = series.groupBy("langage").agg(
+        line(F.col("t") < break_t).alias("pre"), line(F.col("t") >= break_t).alias("post"),
+        (F.count(F.lit(1)) * F.var_pop("y")).alias("sst"))
+    slope_change = F.col("post.slope") - F.col("pre.slope")
+    sse = F.greatest(F.col("pre.sse") + F.col("post.sse"), F.lit(0.0))
+    return fits.select(
+        "langage", F.col("pre.start").alias("baseline"), F.col("pre.slope").alias("slope"),
+        (F.col("post.start") - F.col("pre.start") + break_t * slope_change).alias("level_change"),
+        slope_change.alias("slope_change"), F.when(F.col("sst") > 0, F.lit(1.0) - sse / F.col("sst")).alias("r2"))
 
 
 def release_effect_regression(questions: DataFrame, langs: Iterable[str] = FOCUS_LANGUAGES,

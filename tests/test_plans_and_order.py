@@ -125,7 +125,8 @@ def read_pages_schema(spark):
 
 
 @pytest.mark.parametrize("query", ["question_volume_forecast", "language_lifecycle", "language_month_over_month",
-                                   "language_rank_yearly", "python_share_daily", "staging_lake_reconciliation"])
+                                   "language_rank_yearly", "python_share_daily", "staging_lake_reconciliation",
+                                   "release_effect_regression"])
 def test_reports_scan_each_table_once(spark, query):
     from tagtide.plans import catalog
 
