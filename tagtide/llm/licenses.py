@@ -1,13 +1,18 @@
 """License statements in documents, found by an exact set-similarity join.
 
-Every line of a text is a block of distinct words.  It carries a license when
-it contains at least a given share of the words of one of the license's
-templates.  Words are ranked by how many documents hold them, rarest first.  A
-line that contains enough of a template must hold one of the template's first
-few words, so only those are joined (prefix filter).  Lines with too few
+A text is cut into overlapping windows of words; line breaks do not matter, as
+license texts are often wrapped.  A window is a block of distinct words.  It
+carries a license when it contains at least a given share of the words of one
+of the license's templates.  Each template has windows of its own size: any
+statement of up to twice the template's length lies whole in one of them, and
+words scattered over a long text do not count together.
+
+Words are ranked by how many documents hold them, rarest first.  A window that
+contains enough of a template must hold one of the template's first few words,
+so only those are joined (prefix filter).  Texts and windows with too few
 template words are out (length filter), and so are pairs where the words
 behind the shared one cannot reach the threshold (positional filter).  What is
-left is verified word by word.  No qualifying line is lost.
+left is verified word by word.  No qualifying window is lost.
 
 Beside that, set phrases are looked up wherever their words stand in a row.
 
@@ -83,6 +88,29 @@ def _phrase_places(words: Column, lower: Column, phrases: dict[str, str]) -> Col
     return F.filter(F.concat(*found), lambda p: p.n > 0)
 
 
+def _blocks(words: Column, vocabulary: Column, sets: list[tuple[str, int, int, list[str]]], known: Column) -> Column:
+    """An array with a struct (step, words) for each window that may hold enough of a template.
+
+    Windows begin every ``step`` words and are twice as long, so any ``step`` words in a row share one.
+    """
+    found = [F.array().cast("array<struct<step:int,words:array<string>>>")]
+    for step in sorted({s for _, s, _, _ in sets}):
+        own = [(need, template) for _, s, need, template in sets if s == step]
+        least = min(need for need, _ in own)
+        possible = F.lit(False)
+        for need, template in own:
+            possible |= F.size(F.array_intersect(vocabulary, F.array(*[F.lit(w) for w in template]))) >= need
+
+        def window(at: Column) -> Column:
+            return F.struct(F.lit(step).alias("step"),
+                            F.array_intersect(F.slice(words, at + 1, F.lit(2 * step)), known).alias("words"))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step))
+        found.append(F.when(possible, F.filter(F.transform(starts, window), lambda b: F.size(b.words) >= least))
+                     .otherwise(found[0]))
+    return F.array_distinct(F.concat(*found))
+
+
 def license_labels(docs: DataFrame, containment: float = 0.9, phrases: dict[str, str] | None = None,
                    templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """One row per document with its phrases, its licenses and the best template containment.
@@ -91,43 +119,42 @@ def license_labels(docs: DataFrame, containment: float = 0.9, phrases: dict[str,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     phrases = PHRASES if phrases is None else phrases
-    sets = [(label, sorted(set(text.split(" ")))) for label, text in templates]
-    least = min(math.ceil(containment * len(words)) for _, words in sets)
-    known = F.array(*[F.lit(w) for w in sorted({w for _, words in sets for w in words})])
+    sets = []
+    for label, text in templates:
+        words = sorted(set(text.split(" ")))
+        sets.append((label, 2 * len(text.split(" ")), math.ceil(containment * len(words)), words))
+    vocabulary = sorted({w for *_, words in sets for w in words})
+    known = F.array(*[F.lit(w) for w in vocabulary])
 
     # One pass over the texts; what later steps need of them is small.
     read = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
                         F.lower(F.coalesce("text", F.lit(""))).alias("lower"))
-            .withColumn("lines", F.transform(F.split("lower", "\n"), lambda x: F.regexp_extract_all(x, F.lit(WORD), F.lit(0))))
-            .withColumn("words", F.flatten("lines"))
+            .withColumn("words", F.regexp_extract_all("lower", F.lit(WORD), F.lit(0)))
+            .withColumn("vocabulary", F.array_intersect("words", known))
             .select("doc_id", "row", F.size("words").cast("bigint").alias("n_words"),
                     _phrase_places(F.col("words"), F.col("lower"), phrases).alias("places"),
-                    F.transform("lines", lambda w: F.array_intersect(w, known)).alias("shared"))
-            .select("doc_id", "row", "n_words", "places",
-                    F.array_distinct(F.flatten("shared")).alias("vocabulary"),
-                    F.filter("shared", lambda w: F.size(w) >= least).alias("blocks"))
+                    "vocabulary", _blocks(F.col("words"), F.col("vocabulary"), sets, known).alias("blocks"))
             .checkpoint())
 
     # As many rows as the templates have distinct words.
     held = {r.word: r.n for r in read.select(F.explode("vocabulary").alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rank = {w: i for i, w in enumerate(sorted({w for _, words in sets for w in words}, key=lambda w: (held.get(w, 0), w)))}
+    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (held.get(w, 0), w)))}
     prefixes = []
-    for label, words in sets:
+    for label, step, need, words in sets:
         ranks = sorted(rank[w] for w in words)
-        need = math.ceil(containment * len(ranks))
-        prefixes += [(ranks[i], i, label, need, ranks) for i in range(len(ranks) - need + 1)]
+        prefixes += [(ranks[i], step, i, label, need, ranks) for i in range(len(ranks) - need + 1)]
     wanted = docs.sparkSession.createDataFrame(
-        prefixes, "word int, place int, label string, need int, template array<int>")
+        prefixes, "word int, step int, place int, label string, need int, template array<int>")
     first_words = sorted({p[0] for p in prefixes})
 
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    blocks = (read.select("row", F.explode(F.array_distinct("blocks")).alias("block"))
-              .select("row", F.array_sort(F.transform("block", lambda w: ranks[w])).alias("block")))
-    candidates = (blocks.select("row", "block", F.posexplode("block").alias("at", "word"))
+    blocks = (read.select("row", F.explode("blocks").alias("block"))
+              .select("row", "block.step", F.array_sort(F.transform("block.words", lambda w: ranks[w])).alias("block")))
+    candidates = (blocks.select("row", "step", "block", F.posexplode("block").alias("at", "word"))
                   .where(F.col("word").isin(first_words))
                   # One row per prefix word of the templates above.
-                  .join(F.broadcast(wanted), "word")
+                  .join(F.broadcast(wanted), ["word", "step"])
                   .where((F.size("block") >= F.col("need")) &
                          (F.least(F.size("template") - F.col("place"), F.size("block") - F.col("at")) >= F.col("need")
                           - F.least("place", "at"))))

@@ -208,14 +208,42 @@ def test_licenses(spark, none):
 def test_license_join_finds_every_block(spark):
     r = random.Random(3)
     templates = tuple((f"t{i}", " ".join(r.sample(WORDS, r.randint(3, 10)))) for i in range(8))
-    rows = [(i, "\n".join(" ".join(r.sample(WORDS, r.randint(1, 14))) for _ in range(3))) for i in range(150)]
+    # Words of no template stand between the others, and lines break anywhere.
+    rows = [(i, "".join(r.choice((*WORDS, "and", "of")) + r.choice(" \n") for _ in range(r.randint(1, 70)))) for i in range(150)]
     got = licenses.license_labels(spark.createDataFrame(rows, "doc_id bigint, text string"), 0.7, {}, templates)
-    want = []
+    want, must = [], {}
     for i, t in rows:
-        found = {label for label, words in templates for line in t.split("\n")
-                 if len(set(words.split()) & set(line.split())) >= 0.7 * len(set(words.split())) - 1e-9}
-        want.append((i, ",".join(sorted(found))))
-    _same([(x.doc_id, x.labels) for x in got.collect()], want)
+        def holding(step: int, times: int) -> set[str]:
+            """Labels found in windows of ``times`` x the longest statement, begun every ``step`` words (0: half a window)."""
+            return {label for label, own in ((x, y.split()) for x, y in templates)
+                    for at in range(0, len(t.split()), step or 2 * len(own))
+                    if len(set(own) & set(t.split()[at:at + times * 2 * len(own)])) >= 0.7 * len(own) - 1e-9}
+        want.append((i, ",".join(sorted(holding(0, 2)))))
+        must[i] = holding(1, 1)
+    rows = got.collect()
+    _same([(x.doc_id, x.labels) for x in rows], want)
+    # Wherever a statement begins, it is found.
+    assert any(must.values()) and all(must[x.doc_id] <= set(x.labels.split(",")) for x in rows)
+
+
+def test_wrapped_license_notices(spark):
+    notices = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+            of this software and associated documentation files (the "Software"), to deal
+            in the Software without restriction, including without limitation the rights""",
+        "bsd": """ * Redistribution and use in source and binary forms, with or without
+            * modification, are permitted provided that the following conditions are met:""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation""",
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any
+            purpose with or without fee is hereby granted, provided that the above"""}
+    rows = [(f"{label} {n}", _prose(n, n) + "\n" + notice) for label, notice in notices.items() for n in (0, 7, 30, 61)]
+    # Words of a license far apart on one line grant nothing.
+    rows.append((" 0", (" " + _prose(5, 60) + " ").join("redistribution and use in source and binary forms with or without "
+                                                      "modification are permitted".split())))
+    got = licenses.license_labels(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {x.doc_id: x.labels for x in got} == {i: i.split(" ")[0] for i, _ in rows}
 
 
 def test_toxicity_on_held_out_rows(spark, none):
