@@ -1,22 +1,26 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-Words fall into classes by frequency.  A word's probability is that of its
-class, given the words before it, times that of the word within its class.  The
-class comes from a softmax over hashed features: the previous word, the word
-before that (a skip), and both together.  The word factor is its relative
-frequency, which is the maximum-entropy solution for a model without context.
-
-Training makes passes over all training texts.  Each worker updates its own
-copy of the weights in small batches; after a pass the copies are averaged,
-weighted by how much each saw of a feature.  Scoring works on batches of rows.
+Words, ordered by frequency, fall into two classes of about equal total count,
+each of which is cut in two again, down to single words.  A word's probability
+is the product of those of its classes, each given the words before it.  Every
+choice is a softmax over hashed features: the previous word, the word before
+that (a skip), and both together.  The log odds of the counts are its prior.
+
+The tokens of all texts are dealt to blocks by the words before them.  A block
+holds the weights for its contexts, learns them in passes over its training
+tokens and then scores all its tokens.  The number of blocks grows with the
+training tokens, so the weight table grows with the contexts, and no task needs
+more than one block's weights.  Contexts too frequent for one block are spread
+over several, each with weights learned from its own share.
 
 Word counts come from all training texts.  Those of the most frequent words go
-to every task, a table of fixed size.  All rarer words are looked up by a join,
-in which no word is frequent enough to dominate.
+to every task, a table of fixed size.  All rarer words share leaves of the class
+tree by hash, with their relative frequency within the leaf; they are looked up
+by a join, in which no word is frequent enough to dominate.
 
 Words are cut at white space, in lower case (A-Z); each text ends with one more
-token.  Null and empty texts consist of that token.  Repeated rows are scored
-as rows of their own.  Without training texts every word is unknown.
+token.  Null and empty texts consist of that token.  Repeated rows get equal
+scores.  Without training texts every word is unknown.
 """
 
 from __future__ import annotations
@@ -33,32 +37,60 @@ from pyspark.sql import functions as F
 from tagtide.llm.text import slices, sums, word_hashes
 from tagtide.session import ensure_checkpoint_dir
 
-CLASSES = 16          # the last one is for all words outside the frequent ones
-FEATURE_ROWS = 1 << 15
 FREQUENT_WORDS = 1 << 19
-BATCH = 1 << 15
-BLOCKS = 16
+SHARED_LEAVES = 1 << 18   # at most, for all rarer words
+BLOCK_TOKENS = 1 << 21
+WEIGHTS = 1 << 22         # of a block
+BATCH = 1 << 12
 END = np.uint64(1)    # the token behind a text
 START = np.uint64(2)  # stands before a text
+EVENT = np.dtype([("one", "<u4"), ("two", "<u4"), ("leaf", "<i4")])
 
 
 class Words(NamedTuple):
-    """The most frequent words by hash, with their counts and classes, and the totals over all training tokens."""
+    """The most frequent words by hash, the leaves of the class tree, and the totals over all training tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    class_sizes: np.ndarray
+    leaves: np.ndarray         # of the frequent words
+    shared: np.ndarray         # leaves of the rarer words, by the last bits of their hash
+    shared_totals: np.ndarray  # smoothed counts in these
+    mass: np.ndarray           # total count before each leaf, and of all
     tokens: int
     distinct: int
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 outside the table) and class of each token."""
+        """Count (0 outside the table) and leaf of each token."""
+        rare = self.shared[(tokens & np.uint64(len(self.shared) - 1)).astype(np.int64)]
         if not len(self.hashes):
-            return np.zeros(len(tokens), np.int64), np.full(len(tokens), CLASSES - 1)
+            return np.zeros(len(tokens), np.int64), rare
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
         known = self.hashes[at] == tokens
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], CLASSES - 1)
+        return np.where(known, self.counts[at], 0), np.where(known, self.leaves[at], rare)
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each leaf's way down the tree begins (and the end); the node, turn (1: right) and prior log odds of each step.
+
+        Four steps in a row have nodes that differ only in their last four bits.
+        """
+        low, high = np.zeros(len(leaves), np.int64), np.full(len(leaves), len(self.mass) - 1)
+        top, within = np.zeros(len(leaves), np.int64), np.ones(len(leaves), np.int64)
+        steps = []
+        while len(at := np.flatnonzero(high - low > 1)):
+            a, b = low[at], high[at]
+            cut = np.clip(np.searchsorted(self.mass, (self.mass[a] + self.mass[b]) / 2), a + 1, b - 1)
+            right = leaves[at] >= cut
+            if len(steps) % 4 == 0:
+                top[at], within[at] = cut, 1
+            steps.append((at, top[at] << 4 | within[at], right, np.log((self.mass[b] - self.mass[cut]) / (self.mass[cut] - self.mass[a]))))
+            within[at] = 2 * within[at] + right
+            low[at], high[at] = np.where(right, cut, a), np.where(right, b, cut)
+        if not steps:
+            return np.zeros(len(leaves) + 1, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32)
+        at, node, right, prior = (np.concatenate(x) for x in zip(*steps))
+        order = np.argsort(at, kind="stable")
+        first = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(leaves)))])
+        return first, node[order].astype(np.uint64), right[order].astype(np.float32), prior[order].astype(np.float32)
 
 
 def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,23 +99,14 @@ def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def context_rows(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Three weight rows per token: previous word, the one before it, both."""
+def contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The previous word of each token and the one before it."""
     one, two = np.roll(tokens, 1), np.roll(tokens, 2)
     one[first[:-1]] = START
     two[first[:-1]] = START
     second = first[:-1] + 1
     two[second[second < first[1:]]] = START
-    mixed = np.stack([one * np.uint64(0x9E3779B97F4A7C15), two * np.uint64(0xC2B2AE3D27D4EB4F),
-                      (one ^ (two >> np.uint64(7))) * np.uint64(0x165667B19E3779F9)])
-    return (mixed >> np.uint64(64 - FEATURE_ROWS.bit_length() + 1)).astype(np.int64)
-
-
-def class_log_odds(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class for each column of ``rows``."""
-    z = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + prior
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    return one, two
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -97,76 +120,119 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> Words:
-    """The ``most`` frequent words, cut into classes of about equal total count."""
+    """The ``most`` frequent words and the class tree over them and the leaves of all others."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(most).toArrow()
-    word, n = (top.column(c).to_numpy().astype(t) for c, t in (("word", np.int64), ("n", np.int64)))
-    mass = np.cumsum(n) - n
-    classes = np.minimum(mass * (CLASSES - 1) // max(int(n.sum()), 1), CLASSES - 2)
-    sizes = np.bincount(classes, weights=n, minlength=CLASSES).astype(np.int64)
-    sizes[-1] = tokens - n.sum()
+    word, n = (top.column(c).to_numpy().astype(np.int64) for c in ("word", "n"))
+    # About 16 rare words to a leaf, as long as the table stays small.
+    leaves = 1 << min(max((distinct - len(word)) // 16, 1).bit_length() - 1, SHARED_LEAVES.bit_length() - 1)
+    held = counts.groupBy(F.col("word").bitwiseAND(F.lit(leaves - 1)).alias("leaf")).agg(
+        (F.sum("n") + 0.1 * F.count(F.lit(1))).alias("total")).toArrow()
+    totals = np.full(leaves, 0.1)
+    totals[held.column("leaf").to_numpy()] += held.column("total").to_numpy()
+    totals = np.maximum(totals - np.bincount(word & (leaves - 1), n + 0.1, leaves), 0.1)
+    mass = np.concatenate([n, totals])
+    by_mass = np.argsort(-mass, kind="stable")
+    place = np.empty(len(mass), np.int64)
+    place[by_mass] = np.arange(len(mass))
     order = np.argsort(word.view(np.uint64))
-    return Words(word.view(np.uint64)[order], n[order], classes[order], sizes, tokens, distinct)
-
+    return Words(word.view(np.uint64)[order], n[order], place[:len(n)][order], place[len(n):], totals,
+                 np.concatenate([[0], np.cumsum(mass[by_mass])]), tokens, distinct)
+
+
+def learn_and_score(events: np.ndarray, learning: np.ndarray, words: Words, passes: int = 2, rate: float = 0.3) -> np.ndarray:
+    """Natural log probability of each event's leaf, after ``passes`` passes over the events in ``learning``."""
+    leaves, own = np.unique(events["leaf"], return_inverse=True)
+    first, node, right, prior = words.paths(leaves)
+    # The weights of four steps in a row lie side by side, which saves most of the waiting for memory.
+    last = (node & np.uint64(15)).astype(np.int64)
+    node = (node >> np.uint64(4)) * np.uint64(0xD6E8FEB86659FD93)
+    one, two = events["one"].astype(np.uint64), events["two"].astype(np.uint64)
+    features = np.stack([one * np.uint64(0x9E3779B97F4A7C15), two * np.uint64(0xC2B2AE3D27D4EB4F),
+                         (one << np.uint64(32) | two) * np.uint64(0x165667B19E3779F9)])
+    features ^= features >> np.uint64(29)
+    weights, squares, gradient = (np.full(WEIGHTS, x, np.float32) for x in (0, 1, 0))
+    shift = np.uint64(64 - WEIGHTS.bit_length() + 1)
+
+    def steps(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of all choices on the way to the leaves of ``part``: bounds by event, place in the paths, weight rows, weights."""
+        begin = first[own[part]]
+        bounds = np.concatenate([[0], np.cumsum(first[own[part] + 1] - begin)])
+        size = np.diff(bounds)
+        at = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size)
+        rows = ((np.repeat(features[:, part], size, axis=1) ^ node[at]) * np.uint64(0x9FB21C651E98DF25) >> shift).astype(np.int64) ^ last[at]
+        return bounds, at, rows, weights[rows]
 
-def class_prior(words: Words) -> np.ndarray:
-    return np.log((words.class_sizes + 1.0) / (words.tokens + CLASSES)).astype(np.float32)
-
-
-def train(docs: DataFrame, words: Words, passes: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Class weights per feature row, from ``passes`` passes over all of ``docs``."""
-    weights, prior = np.zeros((FEATURE_ROWS, CLASSES), np.float32), class_prior(words)
+    for _ in range(passes):
+        for i in range(0, len(learning), BATCH):
+            _, at, rows, held = steps(learning[i:i + BATCH])
+            error = 1 / (1 + np.exp(-(held.sum(axis=0) + prior[at]))) - right[at]
+            for r in rows:
+                np.add.at(gradient, r, error)
+            total = gradient[rows]
+            # A row that occurs more than once gets the same new value each time.
+            square = squares[rows] + total * total
+            squares[rows] = square
+            weights[rows] = held - np.float32(rate) * total / np.sqrt(square)
+            gradient[rows] = 0
+    scores = np.zeros(len(events))
+    for i in range(0, len(events), BATCH):
+        part = np.arange(i, min(i + BATCH, len(events)))
+        bounds, at, _, held = steps(part)
+        z = held.sum(axis=0) + prior[at]
+        scores[part] = sums(-np.logaddexp(0, np.where(right[at] > 0, -z, z)), bounds)
+    return scores
+
+
+def context_scores(docs: DataFrame, words: Words, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """(key, model_part, n_scored): summed log10 probability of the leaves of all tokens with a key, and their number.
+
+    ``docs`` has key, text and held_out.
+    """
+    blocks = -(-max(words.tokens, 1) // block_tokens)
+    often = block_tokens // 16
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares = weights.copy(), np.full((FEATURE_ROWS, CLASSES), 1e-2, np.float32)
-        seen = np.zeros(FEATURE_ROWS)
-        for _, data, bounds in slices(batches):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in slices(batches):
             tokens, first = token_hashes(data, bounds)
-            rows, target = context_rows(tokens, first), words.look_up(tokens)[1]
-            for i in range(0, len(tokens), BATCH):
-                part, wanted = rows[:, i:i + BATCH], target[i:i + BATCH]
-                error = np.exp(class_log_odds(own, prior, part))
-                error[np.arange(len(wanted)), wanted] -= 1
-                flat = part.ravel()
-                gradient = np.stack([np.bincount(flat, np.tile(error[:, c], 3), FEATURE_ROWS)
-                                     for c in range(CLASSES)], axis=1).astype(np.float32)
-                squares += gradient * gradient
-                own -= rate * gradient / np.sqrt(squares)
-                seen += np.bincount(flat, minlength=FEATURE_ROWS)
-        step = FEATURE_ROWS // BLOCKS
-        moved = (own - weights) * seen[:, None].astype(np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(BLOCKS), pa.int32()),
-             pa.array([moved[i * step:(i + 1) * step].tobytes() for i in range(BLOCKS)]),
-             pa.array([seen[i * step:(i + 1) * step].tobytes() for i in range(BLOCKS)])], ["block", "moved", "seen"])
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for block, moved, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                held = total.setdefault(block, [np.zeros(len(moved) // 4, np.float32), np.zeros(len(seen) // 8)])
-                held[0] += np.frombuffer(moved, np.float32)
-                held[1] += np.frombuffer(seen)
-        if total:
+            count, leaf = words.look_up(tokens)
+            one, two = contexts(tokens, first)
+            row = np.repeat(np.arange(rows.num_rows), np.diff(first))
+            key = rows.column("key").to_numpy().view(np.uint64)
+            # A frequent previous word is dealt with the word before it; if that is frequent too, by text.
+            n_one, n_two = np.roll(count, 1), np.roll(count, 2)
+            n_one[one == START] = n_two[two == START] = words.tokens
+            by = one + np.where(n_one > often, np.where(n_two > often, key[row], two), np.uint64(0)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            block = ((by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            events = np.empty(len(tokens), EVENT)
+            events["one"], events["two"], events["leaf"] = one >> np.uint64(32) ^ one, two >> np.uint64(32) ^ two, leaf
+            events, row, block = events[order], row[order], block[order]
+            held = rows.column("held_out").to_numpy(zero_copy_only=False)
+            cuts = np.searchsorted(block, np.arange(blocks + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            texts = [np.unique(row[cuts[b]:cuts[b + 1]], return_counts=True) for b in full]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int32()), pa.array([t[0].tobytes() for t in total.values()]),
-                 pa.array([t[1].tobytes() for t in total.values()])], ["block", "moved", "seen"])
+                [pa.array(full, pa.int32()), pa.array([events[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                 pa.array([key[r].tobytes() for r, _ in texts], pa.binary()),
+                 pa.array([np.where(held[r], -n, n).astype(np.int32).tobytes() for r, n in texts], pa.binary())],
+                ["block", "events", "keys", "sizes"])
 
-    kinds = "block int, moved binary, seen binary"
-    # One copy of the weights per core of the cluster, whatever the number of files.
-    workers = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    for _ in range(passes):
-        copies = workers.mapInArrow(learn, kinds)
-        # Blocks are summed as they stream in: one task per block, one block in memory.
-        merged = copies.repartition(BLOCKS, "block").mapInArrow(average, kinds).collect()
-        new = weights.copy()
-        step = FEATURE_ROWS // BLOCKS
-        for r in merged:
-            at = slice(r.block * step, (r.block + 1) * step)
-            new[at] += np.frombuffer(r.moved, np.float32).reshape(-1, CLASSES) / np.maximum(
-                np.frombuffer(r.seen), 1)[:, None].astype(np.float32)
-        weights = new
-    return weights
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+        for batch in batches:
+            for block, *part in zip(*(c.to_pylist() for c in batch.columns)):
+                parts.setdefault(block, []).append(part)
+        while parts:
+            events, keys, sizes = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts.popitem()[1]), (EVENT, np.int64, np.int32)))
+            n = np.abs(sizes)
+            found = learn_and_score(events, np.flatnonzero(np.repeat(sizes > 0, n)), words)
+            total = sums(found / np.log(10), np.concatenate([[0], np.cumsum(n)]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total), pa.array(n.astype(np.int64))], ["key", "part", "n"])
+
+    return (docs.mapInArrow(deal, "block int, events binary, keys binary, sizes binary").repartitionById(blocks, "block")
+            .mapInArrow(score, "key bigint, part double, n bigint")
+            .groupBy("key").agg(F.sum("part").alias("model_part"), F.sum("n").alias("n_scored")))
 
 
 def language_scores(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -176,50 +242,43 @@ def language_scores(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
     held_out, n_tokens, n_known, train_tokens, base_score and score.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         F.xxhash64("doc_id", "text").alias("key"))
     learning = marked.where(~F.col("held_out"))
     counts = count_words(learning).checkpoint()
     words = frequent_words(counts, frequent)
-    weights, prior = train(learning, words), class_prior(words)
-    rare_tokens = int(words.class_sizes[-1])
-    rare_words = words.distinct - len(words.hashes)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for rows, data, bounds in slices(batches):
             tokens, first = token_hashes(data, bounds)
-            count, kind = words.look_up(tokens)
-            spots, picked = context_rows(tokens, first), np.zeros(len(tokens))
-            for i in range(0, len(tokens), BATCH):
-                odds = class_log_odds(weights, prior, spots[:, i:i + BATCH])
-                picked[i:i + BATCH] = odds[np.arange(len(odds)), kind[i:i + BATCH]]
-            known = count > 0
-            # Rare and unknown words share a class in which every word has 0.1 added to its count.
-            rare_total = rare_tokens + 0.1 * (rare_words + 1)
-            within = np.where(known, np.log10(np.maximum(count, 1) / np.maximum(words.class_sizes[kind], 1)),
-                              -np.log10(rare_total))
+            n_each = words.look_up(tokens)[0]
+            known = n_each > 0
             rare = np.flatnonzero(~known)
             at = np.searchsorted(rare, first)
+            # Rare and unknown words have 0.1 added to their counts within the leaf that they share.
+            leaf = np.log10(words.shared_totals)[(tokens & np.uint64(len(words.shared) - 1)).astype(np.int64)]
             n = rows.num_rows
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + n)), rows.column("doc_id"), rows.column("held_out"),
+                [pa.array(np.arange(row, row + n)), rows.column("doc_id"), rows.column("held_out"), rows.column("key"),
                  pa.array(np.diff(first)), pa.array(sums(known, first)),
-                 pa.array(sums(np.where(known, np.log10(count + 0.1), 0.0), first)),
-                 pa.array(sums(picked / np.log(10) + within, first)),
+                 pa.array(sums(np.where(known, np.log10(n_each + 0.1), 0.0), first)),
+                 pa.array(sums(np.where(known, 0.0, -leaf), first)),
                  pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent_part", "model_part", "rare"])
+                ["row", "doc_id", "held_out", "key", "n_tokens", "n_frequent", "frequent_part", "leaf_part", "rare"])
             row += n
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # The row numbers are fixed once the rows are stored.
-    scored = marked.mapInArrow(score, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_frequent bigint, "
-                                      "frequent_part double, model_part double, rare array<bigint>").checkpoint()
+    scored = marked.mapInArrow(count, f"row bigint, doc_id {kind}, held_out boolean, key bigint, n_tokens bigint, n_frequent bigint, "
+                                      "frequent_part double, leaf_part double, rare array<bigint>").checkpoint()
     looked_up = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
                  .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_part")))
     nothing = F.coalesce("rare_part", F.lit(0.0))
-    return scored.drop("rare").join(looked_up, "row", "left").select(
+    modelled = context_scores(marked.select("key", "text", "held_out"), words)
+    return scored.drop("rare").join(looked_up, "row", "left").join(modelled, "key", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(words.tokens)).cast("bigint").alias("train_tokens"),
         (F.col("frequent_part") + nothing
          - F.col("n_tokens") * float(np.log10(words.tokens + 0.1 * (words.distinct + 1)))).alias("base_score"),
-        (F.col("model_part") + nothing).alias("score"))
+        (F.col("model_part") * F.col("n_tokens") / F.col("n_scored") + F.col("leaf_part") + nothing).alias("score"))

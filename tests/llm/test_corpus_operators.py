@@ -359,6 +359,29 @@ def test_language_model_counts_and_learns(spark, none):
     assert language_model.language_scores(none, held).count() == 0
 
 
+def test_language_model_tells_equally_frequent_words_apart(spark):
+    r = random.Random(9)
+    # 200 words, each always followed by a word of its own.
+    rows = [(i, " ".join(f"a{k} b{k}" for k in (r.randrange(200) for _ in range(60)))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [x for x in language_model.language_scores(docs, F.col("doc_id") % 10 == 0).collect() if x.held_out]
+    # The first word of a pair takes log10(200) = 2.3; the second would take 1.4 more if it were one of 27 in its class.
+    assert sum(x.score for x in got) / sum(x.n_tokens for x in got) > -1.7
+
+    counts = language_model.count_words(docs)
+    words = language_model.frequent_words(counts, 300)
+    keyed = docs.select(F.col("doc_id").alias("key"), "text", F.lit(False).alias("held_out"))
+    for block_tokens in (1 << 21, 4000):
+        parts = language_model.context_scores(keyed, words, block_tokens).collect()
+        assert {x.key: x.n_scored for x in parts} == {i: 121 for i, _ in rows}
+        assert all(x.model_part < 0 for x in parts)
+    # After any words, the chances of all leaves add up to 1.
+    events = np.zeros(len(words.mass) - 1, language_model.EVENT)
+    events["one"], events["leaf"] = 7, np.arange(len(events))
+    chances = np.exp(language_model.learn_and_score(events, np.arange(0, len(events), 5), words))
+    assert abs(chances.sum() - 1) < 1e-4 and chances[0] > 0
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs, none):
     items = [(1, _prose(1000, 40)), (2, _prose(1001, 30)), (3, "one two"), (4, ""), (5, None), (2, _prose(1001, 30))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
