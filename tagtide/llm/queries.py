@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import (decontamination, language_model, licenses, line_dedup, packing, repetition, resharding,
-                         simhash, token_counts, toxicity)
+from tagtide.llm import (clustering, decontamination, language_model, licenses, line_dedup, packing, repetition,
+                         reply_trees, resharding, simhash, token_counts, toxicity)
 from tagtide.session import new_run_dir
 
 
@@ -88,3 +88,28 @@ def find_benchmark_passages(spark: SparkSession, table_root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item they cover."""
     return decontamination.benchmark_matches(
         table(spark, table_root, "documents"), table(spark, table_root, "benchmark")).drop("row")
+
+
+def cluster_embeddings(spark: SparkSession, table_root: str) -> DataFrame:
+    """Cluster, distance and centroid digest of every usable vector."""
+    return clustering.cluster_vectors(table(spark, table_root, "embeddings"))
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """What each formatted conversation holds, read back from the formatted text.
+
+    ``turns`` has ``conv_id, turn, role, text``.  Turns and learned text are
+    given as counts and SHA-256 digests, so that a lost or altered character shows.
+    """
+    messages, replies = reply_trees.replies_in_order(turns)
+    chats = reply_trees.conversations(messages, replies).select(
+        F.col("leaf.conv_id").alias("conv_id"), reply_trees.formatted().alias("chat"),
+        reply_trees.learned_text().alias("learned"))
+    read = chats.withColumn("turns", reply_trees.read_turns(F.col("chat")))
+    line = F.lit("\n")
+    spelled = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line)), "")
+    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+                       F.sha2(spelled.cast("binary"), 256).alias("turns_sha256"),
+                       F.length("learned").cast("bigint").alias("loss_chars"),
+                       F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                       F.length("chat").cast("bigint").alias("formatted_chars"))
