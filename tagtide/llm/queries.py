@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.rows import evaluate_once
 from tagtide.llm import (clustering, decontamination, language_model, licenses, line_dedup, packing, repetition,
                          reply_trees, resharding, simhash, token_counts, toxicity)
 from tagtide.session import new_run_dir
@@ -102,10 +103,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     given as counts and SHA-256 digests, so that a lost or altered character shows.
     """
     messages, replies = reply_trees.replies_in_order(turns)
-    chats = reply_trees.conversations(messages, replies).select(
-        F.col("leaf.conv_id").alias("conv_id"), reply_trees.formatted().alias("chat"),
-        reply_trees.learned_text().alias("learned"))
-    read = chats.withColumn("turns", reply_trees.read_turns(F.col("chat")))
+    chats = evaluate_once(reply_trees.conversations(messages, replies).select("leaf.conv_id", "segments"))
+    read = evaluate_once(chats.select("conv_id", reply_trees.formatted().alias("chat"),
+                                      reply_trees.learned_text().alias("learned")))
+    read = read.withColumn("turns", reply_trees.read_turns(F.col("chat")))
     line = F.lit("\n")
     spelled = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line)), "")
     return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"),
