@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.sinks.tables import append
 
 
-def message_rows(items: DataFrame) -> DataFrame:
-    """One message per item, with the columns of the message log.
+def message_rows(items: DataFrame, *further: Column) -> DataFrame:
+    """One message per item, with the columns of the message log and ``further`` ones.
 
     ``items`` holds ``page_id, position, fetched_at, item`` (the item's JSON
     text), as ``flatten_pages`` yields them; the message id is
@@ -21,7 +21,8 @@ def message_rows(items: DataFrame) -> DataFrame:
     page = F.col("page") if "page" in items.columns else F.lit(None).cast("int").alias("page")
     return items.select(F.concat_ws("-", "page_id", "position").alias("message_id"),
                         F.col("fetched_at").alias("publish_time"), F.lit(1).alias("delivery_attempt"),
-                        F.col("fetched_at").alias("received_at"), F.col("item").alias("value"), page, "page_id", "position")
+                        F.col("fetched_at").alias("received_at"), F.col("item").alias("value"), page, "page_id", "position",
+                        *further)
 
 
 def publish_messages(items: DataFrame, target: str) -> int:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tagtide.sources.tables import path_exists
+
 
 def materialize(df: DataFrame, target: str) -> int:
     """Replace the table at ``target`` with ``df`` and return the number of rows written.
@@ -41,3 +45,22 @@ def write_load(df: DataFrame, target: str, load_id: str) -> int:
     replayed load never stores a row twice.
     """
     return replace_partition(df.withColumn("load_id", F.lit(load_id)), target, "load_id")
+
+
+def add_missing(df: DataFrame, target: str, keys: Sequence[str]) -> int:
+    """Append the rows of ``df`` that its loads do not hold yet; returns the rows written.
+
+    ``df`` has a ``load_id``, which partitions ``target``, and ``keys`` that tell
+    the rows of a load apart.  Stored rows are never replaced or removed, so any
+    part of earlier loads may be written again.  Only the partitions of the loads
+    in ``df`` are read.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, target):
+        loads = [r.load_id for r in df.select("load_id").distinct().collect()]
+        kinds = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in ["load_id", *keys])
+        stored = spark.read.schema(kinds).parquet(target).where(F.col("load_id").isin(loads))
+        df = df.join(stored, ["load_id", *keys], "left_anti").select(*df.columns)
+    obs = Observation()
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("load_id").parquet(target))
+    return int(obs.get["rows"])

@@ -28,6 +28,9 @@ LAKE_SCHEMA = T.StructType(CORE_SCHEMA.fields + [
     T.StructField("day", T.DateType()),
 ])
 
+# Partition column of folders that loads are appended to.
+LOAD_ID = T.StructField("load_id", T.StringType())
+
 LEDGER_SCHEMA = T.StructType([T.StructField("tag", T.StringType())])
 
 
@@ -149,7 +152,7 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType = CORE_SCHEM
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
+    full = T.StructType([f for f in schema.fields if f != LOAD_ID] + [LOAD_ID])
     df = spark.read.schema(full).parquet(path)
     if only is not None:
         df = df.where(F.col("load_id") == only)

@@ -90,9 +90,41 @@ def test_daily_ingest_rerun_inserts_nothing(spark):
     assert read_loads(spark, paths[0]).count() == len(first)
     lake = read_lake_layout(spark, paths[3])
     assert lake.count() == lake.select("id").distinct().count()
-    (report,) = spark.read.parquet(paths[4]).collect()
-    assert report["inserted"] == len(first)
-    assert report["received"] == report["inserted"] + report["duplicates"] + report["rejected"]
+    report = spark.read.parquet(paths[4]).collect()
+    assert len(report) > 1 and sum(r["inserted"] for r in report) == len(first)
+    assert all(r["received"] == r["inserted"] + r["duplicates"] + r["rejected"] for r in report)
+
+
+def test_daily_ingest_of_some_runs_again_loses_nothing(spark):
+    """Any part of the fetch runs may be ingested again, and late runs may follow."""
+    from tagtide.plans import loads
+
+    # Made-up items: one question per run, and one that all runs fetched.
+    def page(run):
+        at = dt.datetime(2026, 7, run, tzinfo=dt.timezone.utc)
+        made = int(at.timestamp()) - 60
+        item = '{"question_id": %d, "title": "t", "creation_date": %d, "tags": ["c"], "score": %d, "answer_count": 0}'
+        items = [item % (900_000_000 + run, made, run), item % (900_000_100, made, run), '{"title": "no id"}']
+        return (run, run, None, 1, 200, at, '{"items": [%s], "has_more": false}' % ", ".join(items))
+
+    run = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    paths = [os.path.join(run, p) for p in ("staging", "messages", "quarantine", "lake", "report")]
+    staging = read_staging(spark, table_root("sf0.001"))
+
+    def ingest(*runs):
+        pages = spark.createDataFrame([page(r) for r in runs], read_pages_schema(spark))
+        return sorted(r["id"] - 900_000_000 for r in loads.daily_ingest(spark, pages, staging, *paths).collect())
+
+    assert ingest(2, 3, 4) == [2, 3, 4, 100]
+    written = [_rows_in(spark, p) for p in paths]
+    for part in ((2, 4), (3,), (4, 3), (2, 3, 4)):
+        ingest(*part)
+        assert [_rows_in(spark, p) for p in paths] == written
+    # A run that lands late adds its own question; the shared one keeps its stored version.
+    assert ingest(1, 3) == [1, 3]
+    stored = {r["id"] - 900_000_000: r["score"] for r in spark.read.parquet(paths[0]).collect()}
+    assert stored == {1: 1, 2: 2, 3: 3, 4: 4, 100: 2}
+    assert spark.read.parquet(paths[1]).count() == 12 and spark.read.parquet(paths[2]).count() == 4
 
 
 def test_daily_ingest_publishes_and_quarantines_items_without_a_date(spark):
