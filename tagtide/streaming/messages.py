@@ -23,6 +23,7 @@ from tagtide.operators.validation import first_per_id, split_rejects, validate_m
 from tagtide.sinks.tables import write_load
 from tagtide.sources.tables import CORE_SCHEMA, core, read_loads, stream_path
 from tagtide.streaming import state
+from tagtide.streaming.first_versions import update_first_versions
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -56,6 +57,7 @@ DAY_COUNT_SCHEMA = T.StructType([T.StructField("jour", T.DateType()),
                                  T.StructField("nombre_questions", T.LongType())])
 MONTH_COUNT_SCHEMA = T.StructType([T.StructField("mois", T.TimestampType()), T.StructField("langage", T.StringType()),
                                    T.StructField("nombre_questions", T.LongType())])
+LOADED_SCHEMA = T.StructType([T.StructField("inserted", T.LongType())])
 REASON_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -100,8 +102,9 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
     value.  When the log is drained, the first version of every id that neither
     ``staging`` (read-only here) nor ``target`` holds is inserted in one load.
     So the result does not depend on how the log is cut into files or batches.
-    Replaying the log inserts nothing.  Returns the rows this and earlier runs
-    appended.
+    Stored rows never change, so a load reads only the versions received since the
+    last one, and of staging only the range of their ids.  Replaying the log
+    inserts nothing.  Returns the rows this and earlier runs appended.
     """
     # Batch ids restart at 0 with a new checkpoint, so load ids carry the
     # checkpoint's identity: a restart reuses its own ids, a replay gets new ones.
@@ -116,12 +119,17 @@ def stream_load_messages(spark: SparkSession, source: str, staging: DataFrame, t
         judged.unpersist()
 
     drain_messages(read_message_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    loaded = f"{versions}-loaded"
+    done = state.last_batch(spark, loaded, LOADED_SCHEMA)
+    done = -1 if done is None else done
     last = state.last_batch(spark, versions, VERSION_SCHEMA)
-    if last is not None:
+    if last is not None and last > done:
         load_id = f"{load}-{last}"
+        first = first_per_id(state.read_between(spark, versions, VERSION_SCHEMA, done, last), VERSION_ORDER)
+        low, high = first.agg(F.min("id"), F.max("id")).first()
         stored = staging.select("id").unionByName(read_loads(spark, target, exclude=load_id).select("id"))
-        first = first_per_id(state.read_before(spark, versions, VERSION_SCHEMA, None), VERSION_ORDER)
-        write_load(core(new_rows(first, stored)), target, load_id)
+        inserted = write_load(core(new_rows(first, stored.where(F.col("id").between(low, high)))), target, load_id)
+        state.write_batch(spark.createDataFrame([(inserted,)], LOADED_SCHEMA), loaded, last)
     return read_loads(spark, target)
 
 
@@ -129,19 +137,26 @@ def _count_first_versions(spark: SparkSession, source: str, seen: str, counts: s
                           schema: T.StructType, count) -> DataFrame:
     """Drain the log, then store and return ``count`` of every question's first version so far.
 
-    Each batch keeps its first version of every id in ``seen``; the counts are
-    taken over the first of all, so an earlier version that arrives later
-    replaces the one counted.  ``seen`` and ``counts`` are versioned by batch id
-    and belong to ``checkpoint``; a new checkpoint needs new state folders.
+    Each batch keeps its first version of every id in ``seen``.  When a question
+    gets an earlier first version than before, the old one leaves the counts and
+    the new one enters them, so nothing is counted over again.  ``seen`` and
+    ``counts`` are versioned by batch id and belong to ``checkpoint``; a new
+    checkpoint needs new state folders.
     """
+    value = schema.fieldNames()[-1]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.write_batch(_first_accepted(_judge(batch)), seen, batch_id)
 
+    def apply(changes: DataFrame, done: int, last: int) -> None:
+        left = count(changes.where(F.col("old").isNotNull()).select("old.*")).withColumn(value, -F.col(value))
+        before = state.latest_version(spark, counts, schema, done + 1)
+        keys = schema.fieldNames()[:-1]
+        now = state.add_counts(before, count(changes).select(*schema.fieldNames()).unionByName(left), keys, value)
+        state.write_batch(now.where(F.col(value) != 0), counts, last)
+
     drain_messages(read_message_stream(spark, source, max_files), handle, checkpoint)
-    last = state.last_batch(spark, seen, VERSION_SCHEMA)
-    if last is not None:
-        first = first_per_id(state.read_before(spark, seen, VERSION_SCHEMA, None), VERSION_ORDER)
-        state.write_batch(count(first), counts, last)
+    update_first_versions(spark, seen, f"{seen}-first", VERSION_SCHEMA, VERSION_ORDER, apply)
     return state.latest_version(spark, counts, schema)
 
 

@@ -31,6 +31,13 @@ def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id:
     return df.select(*schema.fieldNames())
 
 
+def read_between(spark: SparkSession, path: str, schema: T.StructType, after: int, last: int) -> DataFrame:
+    """The rows of batches after ``after`` up to ``last``; other batches are not read."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    wanted = (F.col("batch_id") > after) & (F.col("batch_id") <= last)
+    return spark.read.schema(full).parquet(path).where(wanted).select(*schema.fieldNames())
+
+
 def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The rows of one batch; none if it wrote none."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
