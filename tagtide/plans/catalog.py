@@ -21,7 +21,7 @@ from tagtide.operators import audits, graph, language_trends, loading, marts, pu
 from tagtide.operators import regression, tag_stats, trends
 from tagtide.operators import validation
 from tagtide.plans import history, loads, relayout
-from tagtide.plans.marts import MODEL_TABLES
+from tagtide.plans.marts import MODEL_TABLES, UNION, read_union, replace_lake, replace_loads
 from tagtide.plans.marts import build_marts as _build_marts
 from tagtide.plans.marts import refresh_marts as _refresh_marts
 from tagtide.plans.rebuild import rebuild_from_raw as _rebuild
@@ -75,7 +75,8 @@ def _model(spark: SparkSession, query: str, df: DataFrame) -> DataFrame:
 def all_questions(spark: SparkSession, root: str) -> DataFrame:
     """History snapshot plus lake, every row kept; written as ``questions_completes``."""
     _start(spark)
-    return _model(spark, "all_questions", _union(spark, root))
+    replace_loads(_union(spark, root), posixpath.join(warehouse(spark), UNION))
+    return read_union(spark, warehouse(spark))
 
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -437,14 +438,24 @@ def repair_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Export what the lake lacks, rebuild the models and list every count that changed."""
+    """Export what the lake lacks, add it to the models and list every count that changed."""
     _start(spark)
     run = new_run_dir(spark, "refresh_marts")
     history, lake = src.read_history(spark, root), src.read_lake(spark, root)
     activity, models = src.read_push_activity(spark, root), posixpath.join(run, "warehouse")
     _build_marts(spark, history, lake, activity, models)
-    return _refresh_marts(spark, history, lake, src.read_staging(spark, root), activity,
-                          posixpath.join(run, "lake"), models)
+    return _refresh_marts(spark, lake, src.read_staging(spark, root), activity, posixpath.join(run, "lake"), models)
+
+
+def repair_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the lake, bring the models in line with it and list every count that changed."""
+    _start(spark)
+    run = new_run_dir(spark, "repair_marts")
+    history, lake = src.read_history(spark, root), src.read_lake(spark, root)
+    activity, models = src.read_push_activity(spark, root), posixpath.join(run, "warehouse")
+    _build_marts(spark, history, lake, activity, models)
+    repaired = relayout.repair_lake(spark, lake, src.read_staging(spark, root), posixpath.join(run, "lake"))
+    return replace_lake(spark, history, repaired, activity, models)
 
 
 def rebuild_from_raw(spark: SparkSession, root: str) -> DataFrame:

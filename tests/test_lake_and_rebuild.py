@@ -70,24 +70,77 @@ def test_old_lake_with_daily_and_monthly_files_of_mixed_types(spark):
     assert stored.where(F.col("id") == 1).select(F.date_format("creation_date", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0] == str(at)
 
 
+def _assert_equal_to_a_rebuild(spark, models, history, lake, pushes):
+    anew = f"{_folder()}/anew"
+    mart_plans.build_marts(spark, history, lake, pushes, anew)
+    for table in mart_plans.MODEL_TABLES.values():
+        got, want = ((src.core(t) if table == mart_plans.UNION else t)
+                     for t in (spark.read.parquet(f"{models}/{table}"), spark.read.parquet(f"{anew}/{table}")))
+        assert_same_rows(rows_of_spark(got), rows_of_spark(want), table)
+
+
 def test_refresh_leaves_what_a_full_rebuild_would_and_reports_nothing_twice(spark):
     root, run = table_root("sf0.001"), _folder()
     history, lake = src.read_history(spark, root), src.read_lake(spark, root)
     staging, pushes = src.read_staging(spark, root), src.read_push_activity(spark, root)
     models = f"{run}/models"
     mart_plans.build_marts(spark, history, lake, pushes, models)
-    changed = mart_plans.refresh_marts(spark, history, lake, staging, pushes, f"{run}/lake", models).collect()
+    changed = mart_plans.refresh_marts(spark, lake, staging, pushes, f"{run}/lake", models).collect()
     missing = staging.join(lake, "id", "left_anti")
     assert missing.count() > 0
     assert changed and all(r.new_count > r.old_count for r in changed)
     daily = sum(r.new_count - r.old_count for r in changed if r.model == "questions_ia_dans_le_temps")
     assert daily == missing.count()
+    _assert_equal_to_a_rebuild(spark, models, history, src.core(lake).unionByName(src.core(missing)), pushes)
+    assert mart_plans.refresh_marts(spark, lake, staging, pushes, f"{run}/lake", models).count() == 0
 
-    mart_plans.build_marts(spark, history, src.core(lake).unionByName(src.core(missing)), pushes, f"{run}/anew")
-    for table in mart_plans.MODEL_TABLES.values():
-        assert_same_rows(rows_of_spark(spark.read.parquet(f"{models}/{table}")),
-                         rows_of_spark(spark.read.parquet(f"{run}/anew/{table}")), table)
-    assert mart_plans.refresh_marts(spark, history, lake, staging, pushes, f"{run}/lake", models).count() == 0
+
+@pytest.mark.parametrize("stop_at", ["add_to_days", "counts_of", "_write_models", "changed_counts"])
+def test_refreshes_that_stop_midway_are_finished_by_the_next(spark, monkeypatch, stop_at):
+    """Staging grows between refreshes; one of them stops at a given step and is tried again."""
+    root, run = table_root("sf0.001"), _folder()
+    history = src.read_history(spark, root).limit(50)
+    lake, staging = src.read_lake(spark, root).limit(0), src.read_staging(spark, root)
+    pushes, models = src.read_push_activity(spark, root), f"{run}/models"
+    mart_plans.build_marts(spark, history, lake, pushes, models)
+
+    share = F.pmod(F.xxhash64("id"), F.lit(4))
+
+    def refresh(part):
+        return mart_plans.refresh_marts(spark, lake, staging.where(share < part), pushes, f"{run}/lake", models)
+
+    assert refresh(1).count() > 0
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(mart_plans, stop_at, stop)
+        refresh(2)
+    changed = refresh(3).collect()
+    daily = sum(r.new_count - r.old_count for r in changed if r.model == "questions_ia_dans_le_temps")
+    assert daily == staging.where(share == 1).count()
+    assert refresh(3).count() > 0 and refresh(3).count() == 0
+    _assert_equal_to_a_rebuild(spark, models, history, staging.where(share < 3), pushes)
+
+
+def test_repaired_lake_changes_the_counts_both_ways(spark):
+    """Made-up questions: one stored twice, one never exported, one with a brace list."""
+    day = ts(2024, 3, 1)
+    lake = spark.createDataFrame([(1, "a", day, "python", 0, 0, "x"), (1, "a", day, "python", 0, 0, "y"),
+                                  (2, "b", day, "{java,c}", 0, 0, "x")], CORE + ", source_file string")
+    staging = spark.createDataFrame([(3, "c", ts(2024, 3, 2), "java", 0, 0)], CORE)
+    history, run = spark.createDataFrame([], CORE), _folder()
+    pushes = spark.createDataFrame([], "mois date, langage string, nb_push bigint")
+    mart_plans.build_marts(spark, history, lake, pushes, f"{run}/models")
+    repaired = relayout.repair_lake(spark, lake, staging, f"{run}/lake")
+    changed = mart_plans.replace_lake(spark, history, repaired, pushes, f"{run}/models").collect()
+    got = {(r.model[:3], r.periode.day, r.langage): (r.old_count, r.new_count) for r in changed}
+    assert got == {("que", 1, None): (3, 2), ("que", 2, None): (0, 1), ("imp", 1, None): (2, 1),
+                   ("ava", 1, "python"): (2, 1), ("ava", 1, "java"): (0, 1), ("ava", 2, "java"): (0, 1),
+                   ("evo", 1, "python"): (2, 1), ("evo", 1, "java"): (0, 2), ("evo", 1, "c"): (0, 1)}
+    _assert_equal_to_a_rebuild(spark, f"{run}/models", history, repaired, pushes)
+    assert mart_plans.replace_lake(spark, history, repaired, pushes, f"{run}/models").count() == 0
 
 
 def test_rebuild_counts_history_and_every_question_of_pages_and_messages_once(spark):
