@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,3 +118,26 @@ def rising_tags(questions: DataFrame, last_month: _dt.date, months: int = 12, mi
     top = g.orderBy(F.col("growth").desc(), F.col("tag").asc()).limit(k)
     w = Window.orderBy(F.col("growth").desc(), F.col("tag").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "tag", "prior", "recent", "growth")
+
+
+def tag_rules(questions: DataFrame, min_support: int = 20) -> DataFrame:
+    """``antecedent, consequent, questions, confidence, lift``: tags that go with two or more others.
+
+    Sets of three or more tags that at least ``min_support`` rows hold together
+    come from FP-growth, which shares the rows out by their rarest tags and
+    never forms sets that are too rare.  Each member of a set is set against the
+    others, joined by '|' in byte order.
+    """
+    sets = questions.select(tag_set("tags").alias("items")).where(F.size("items") > 0)
+    rows = sets.count()
+    # Half a row less, so that rounding cannot ask for one row more.
+    model = FPGrowth(minSupport=(min_support - 0.5) / max(rows, 1)).fit(sets)
+    frequent = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq")
+    rules = frequent.where(F.size("items") > 2).select("items", "freq", F.explode("items").alias("consequent"))
+    others = F.filter("items", lambda x: x != F.col("consequent"))
+    antecedents = frequent.select(F.col("items").alias("others"), F.col("freq").alias("others_freq"))
+    single = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("own_freq"))
+    confidence = F.col("freq") / F.col("others_freq")
+    return (rules.withColumn("others", others).join(antecedents, "others").join(single, "consequent")
+            .select(F.array_join("others", "|").alias("antecedent"), "consequent", F.col("freq").alias("questions"),
+                    confidence.alias("confidence"), (confidence / (F.col("own_freq") / F.lit(rows))).alias("lift")))

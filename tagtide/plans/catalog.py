@@ -17,7 +17,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators import audits, graph, language_trends, loading, marts, pushes, questions
+from tagtide.operators import audits, counterfactual, cycles, graph, language_trends, loading, marts, periods
+from tagtide.operators import pushes, questions
 from tagtide.operators import regression, tag_stats, trends
 from tagtide.operators import validation
 from tagtide.plans import history, loads, relayout
@@ -276,8 +277,42 @@ def decline_or_less_asking(spark: SparkSession, root: str) -> DataFrame:
     return language_trends.decline_or_less_asking(_kept(years))
 
 
+def distinct_questions_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct questions of the focus languages and of all 58 in the year up to each month."""
+    _start(spark)
+    path = posixpath.join(new_run_dir(spark, "distinct_questions_by_period"), "bitmaps")
+    materialize(periods.question_bitmaps(_union(spark, root)), path)
+    return periods.distinct_questions_by_period(spark.read.parquet(path))
+
+
+def score_quantiles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of score per language in the year up to each month."""
+    _start(spark)
+    path = posixpath.join(new_run_dir(spark, "score_quantiles_by_period"), "sketches")
+    materialize(periods.score_sketches(_union(spark, root)), path)
+    return periods.score_quantiles_by_period(spark.read.parquet(path))
+
+
+def language_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest cycle in each language's share of questions, if there is one."""
+    _start(spark)
+    return cycles.language_cycles(_kept(_monthly(spark, root)))
+
+
+def release_counterfactual(spark: SparkSession, root: str) -> DataFrame:
+    """Questions of each focus language after the AI chat release, beside those expected without it."""
+    _start(spark)
+    return counterfactual.release_counterfactual(_kept(_monthly(spark, root)))
+
+
 # Tags.
 
+def tag_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which tags go with combinations of two or more others."""
+    _start(spark)
+    return tag_stats.tag_rules(_union(spark, root))
+
+
 def rising_tags(spark: SparkSession, root: str) -> DataFrame:
     """The twenty tags that grew most over the last twelve months against the twelve before."""
     _start(spark)
