@@ -9,11 +9,11 @@ holds a large share of all events never makes one join task hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.config import PUSH_EVENT
-from tagtide.functions.time import month_start
+from tagtide.functions.time import day, month_start
 
 
 def distinct_pushes(events: DataFrame, columns: tuple[str, ...] = ("repo_name", "created_at")) -> DataFrame:
@@ -131,3 +131,36 @@ def push_activity_reconciliation(hand: DataFrame, built: DataFrame) -> DataFrame
     j = h.join(b, ["mois", "langage"], "full")
     return j.select("mois", "langage", "hand_push", "built_push",
                     (F.col("built_push") - F.col("hand_push")).alias("difference"))
+
+
+def push_bursts(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Runs of at least two pushes to one repository with no longer break than ``gap_minutes``.
+
+    ``events`` holds each event once.  Returns ``repo_name, started_at, ended_at,
+    pushes, actors, commits``.  Bursts are first found within each day, so the
+    events of a very busy repository are spread over its days; a second pass
+    joins those that go on past midnight, from a few rows per day.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+
+    pushes = events.where(F.col("type") == PUSH_EVENT).select(
+        "repo_name", "created_at", "actor_id", F.coalesce("commit_count", F.lit(0)).alias("commits"), day("created_at").alias("day"))
+    in_day = Window.partitionBy("repo_name", "day").orderBy("created_at")
+    before = F.lag("created_at").over(in_day)
+    marked = pushes.withColumn("new", F.when(F.col("created_at") <= before + gap, 0).otherwise(1))
+    parts = marked.withColumn("part", F.sum("new").over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    # One row per account and part; distinct accounts are counted after parts are joined.
+    accounts = parts.groupBy("repo_name", "day", "part", "actor_id").agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("pushes"),
+        F.sum("commits").alias("commits"))
+    spans = accounts.groupBy("repo_name", "day", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    over_days = Window.partitionBy("repo_name").orderBy("first")
+    begins = F.when(F.col("first") <= F.lag("last").over(over_days) + gap, 0).otherwise(1)
+    bursts = spans.withColumn("new", begins).withColumn("burst", F.sum("new").over(over_days)).select(
+        "repo_name", "day", "part", "burst")
+    by_account = accounts.join(bursts, ["repo_name", "day", "part"]).groupBy("repo_name", "burst", "actor_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pushes").alias("pushes"), F.sum("commits").alias("commits"))
+    return by_account.groupBy("repo_name", "burst").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("pushes").alias("pushes"),
+        F.count("actor_id").alias("actors"), F.sum("commits").cast("bigint").alias("commits")).where(
+        F.col("pushes") >= 2).drop("burst")

@@ -33,6 +33,7 @@ from tagtide.sinks.tables import materialize
 from tagtide.sources import tables as src
 from tagtide.sources.messages import decode_messages as _decode
 from tagtide.sources.pages import flatten_pages as _flatten
+from tagtide.streaming import deliveries
 from tagtide.streaming import messages as msg_streams
 from tagtide.streaming import pushes as push_streams
 
@@ -421,6 +422,14 @@ def push_activity_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return pushes.push_activity_reconciliation(src.read_push_activity(spark, root), built)
 
 
+def push_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of pushes to one repository, from the event stream."""
+    _start(spark)
+    run = new_run_dir(spark, "push_bursts")
+    return pushes.push_bursts(push_streams.stream_dedup_push_events(
+        spark, src.table_path(root, "push_events"), posixpath.join(run, "events"), posixpath.join(run, "checkpoint")))
+
+
 # Lake and staging.
 
 def lake_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -669,6 +678,14 @@ def stream_language_counts_monthly(spark: SparkSession, root: str) -> DataFrame:
         posixpath.join(run, "counts"), posixpath.join(run, "checkpoint"))
 
 
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each question published by the daily fetches reached the message log, and when."""
+    _start(spark)
+    run = new_run_dir(spark, "delivery_audit")
+    return deliveries.delivery_audit(spark, src.table_path(root, "api_pages"), src.table_path(root, "queue_messages"),
+                                     posixpath.join(run, "times"), posixpath.join(run, "checkpoint"))
+
+
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of rejected messages per reason, from the message stream."""
     _start(spark)

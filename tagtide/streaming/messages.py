@@ -66,14 +66,14 @@ def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger:
             .parquet(stream_path(source)))
 
 
-def drain_messages(stream: DataFrame, handler, checkpoint: str) -> None:
+def drain_messages(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Consume every pending file of a stream in bounded micro-batches, then stop.
 
     ``handler(batch, batch_id)`` stores each batch; the checkpoint advances
     only after it returns, so the next run sees only new files and a crash
     replays the unfinished batch with the same id.
     """
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
