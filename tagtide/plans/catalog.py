@@ -36,6 +36,7 @@ from tagtide.sources.pages import flatten_pages as _flatten
 from tagtide.streaming import deliveries
 from tagtide.streaming import messages as msg_streams
 from tagtide.streaming import pushes as push_streams
+from tagtide.streaming import scores
 
 
 def _start(spark: SparkSession) -> SparkSession:
@@ -625,6 +626,14 @@ def question_versions(spark: SparkSession, root: str) -> DataFrame:
     return questions.question_versions(_judged(spark, root, ("publish_time", "value")))
 
 
+def reload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages mended where their meaning is certain, and the questions loaded from them."""
+    _start(spark)
+    run = new_run_dir(spark, "reload_rejects")
+    return loads.reload_rejects(spark, src.read_messages(spark, root), src.read_staging(spark, root),
+                                posixpath.join(run, "staging"), posixpath.join(run, "quarantine"))
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """What one load of the whole log would receive, accept, reject, insert and find duplicated."""
     _start(spark)
@@ -686,6 +695,15 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
                                      posixpath.join(run, "times"), posixpath.join(run, "checkpoint"))
 
 
+def refresh_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged question with its newest known score and answer count."""
+    _start(spark)
+    run = new_run_dir(spark, "refresh_scores")
+    return scores.refresh_scores(
+        spark, src.read_staging(spark, root), src.read_pages(spark, root), src.table_path(root, "queue_messages"),
+        posixpath.join(run, "seen"), posixpath.join(run, "questions"), posixpath.join(run, "checkpoint"))
+
+
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of rejected messages per reason, from the message stream."""
     _start(spark)
