@@ -17,6 +17,7 @@ from tagtide.plans import catalog, loads, relayout
 from tagtide.plans import marts as mart_plans
 from tagtide.sinks.messages import publish_messages
 from tagtide.sources import tables as src
+from tagtide.sources.old_lake import read_old_lake
 from tagtide.sources.pages import flatten_pages
 from tagtide.streaming.messages import stream_load_messages
 from tests.conftest import assert_same_rows, rows_of_spark, table_root
@@ -70,6 +71,18 @@ def test_old_lake_with_daily_and_monthly_files_of_mixed_types(spark):
     assert stored.where(F.col("id") == 1).select(F.date_format("creation_date", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0] == str(at)
 
 
+def test_row_groups_of_one_large_old_file_are_shared_out(spark):
+    """One made-up file holds all rows, in eight row groups."""
+    old = _folder()
+    os.mkdir(f"{old}/date=2024-01-01")
+    rows = pd.DataFrame({"id": range(800), "title": "a b", "creation_date": pd.Timestamp("2024-01-05"), "tags": "go",
+                         "score": 1, "answer_count": 0})
+    rows.to_parquet(f"{old}/date=2024-01-01/questions.parquet", row_group_size=100)
+    read = read_old_lake(spark, old)
+    assert sorted(r.id for r in read.collect()) == list(range(800))
+    assert read.groupBy(F.spark_partition_id()).count().count() > 2
+
+
 def _assert_equal_to_a_rebuild(spark, models, history, lake, pushes):
     anew = f"{_folder()}/anew"
     mart_plans.build_marts(spark, history, lake, pushes, anew)
