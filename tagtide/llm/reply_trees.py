@@ -52,11 +52,19 @@ def escape(text: Column) -> Column:
     Control strings that hold backslashes there already get one more too, which
     makes the step reversible.  All other text stays as it is.
     """
-    return F.regexp_replace(text, F.lit(_opening(r"\\*")), F.lit(r"$1\\"))
+    return _where_needed(text, F.regexp_replace(text, F.lit(_opening(r"\\*")), F.lit(r"$1\\")))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, F.lit(_opening(r"\\+") + r"\\"), F.lit("$1"))
+    return _where_needed(text, F.regexp_replace(text, F.lit(_opening(r"\\+") + r"\\"), F.lit("$1")))
+
+
+def _where_needed(text: Column, changed: Column) -> Column:
+    """Most texts hold no character that begins a control string and need no search by pattern."""
+    found = F.lit(False)
+    for first in sorted({c[0] for c in CONTROL}):
+        found = found | F.contains(text, F.lit(first))
+    return F.when(found, changed).otherwise(text)
 
 
 def reply_paths(replies: DataFrame) -> DataFrame:
