@@ -30,6 +30,9 @@ from tagtide.llm.text import LOWER, WHITE, slices, word_spans, xxh64
 from tagtide.operators.graph import component_labels
 from tagtide.session import ensure_checkpoint_dir
 
+# Distinct fingerprints that one task copies to their anchors.
+PRINTS_PER_TASK = 20_000
+
 # (bits, generator polynomial, covering radius) of each part of the fingerprint, lowest bits first.
 CODE = ((23, 0b110001110101, 3), (23, 0b110001110101, 3), (15, 0b10011, 1))
 
@@ -135,7 +138,10 @@ def linked_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[row])], ["anchor", "print"])
         return run
 
-    distinct = prints.select("fingerprint").distinct()
+    ensure_checkpoint_dir(prints.sparkSession)
+    distinct = prints.select("fingerprint").distinct().checkpoint()
+    # Each fingerprint becomes many rows, so the tasks follow their number and not their small size.
+    distinct = distinct.repartition(max(1, -(-distinct.count() // PRINTS_PER_TASK)), "fingerprint")
     homes = distinct.mapInArrow(spread(0), "anchor bigint, print bigint").withColumnRenamed("print", "u")
     copies = distinct.mapInArrow(spread(None), "anchor bigint, print bigint").withColumnRenamed("print", "v")
     near = (F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= distance)
