@@ -8,8 +8,9 @@ moved around is still covered.  A document is contaminated when tiles cover
 enough of an item.
 
 Words are runs of letters and digits in lower case (A-Z), so punctuation does
-not matter.  Null and empty texts match nothing, and neither do items without
-words.  Items shorter than a seed must occur whole.  Repeated documents are
+not matter.  Null and empty texts match nothing.  Neither do items of very few
+words, such as an answer "yes", which stand in many texts by chance.  Other items
+shorter than a seed must occur whole.  Repeated documents are
 reported once per distinct doc_id and text.
 """
 
@@ -87,12 +88,14 @@ def tiled_words(document: np.ndarray, item: np.ndarray, least: int) -> int:
     return covered
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5,
+                      min_words: int = 5) -> DataFrame:
     """(doc_id, item_id, matched_words, item_words, coverage) for every contaminated document and item.
 
-    ``seed_words`` is the shortest run that counts.
+    ``seed_words`` is the shortest run that counts; at least ``min_words`` words
+    must match in all.
     """
-    pairs = _candidates(docs, benchmark, seed_words, coverage)
+    pairs = _candidates(docs, benchmark, seed_words, coverage, min_words)
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in slices(batches):
@@ -109,10 +112,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5
     kinds = {c: pairs.schema[c].dataType.simpleString() for c in ("doc_id", "item_id")}
     return (pairs.mapInArrow(tile, f"doc_id {kinds['doc_id']}, row bigint, item_id {kinds['item_id']}, "
                                    "matched_words bigint, item_words bigint, coverage double")
-            .where(F.col("coverage") >= coverage))
+            .where((F.col("coverage") >= coverage) & (F.col("matched_words") >= min_words)))
 
 
-def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage: float) -> DataFrame:
+def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage: float, min_words: int) -> DataFrame:
     """Document and item texts that share enough seeds to reach ``coverage``.
 
     A tile of n words holds n - seed_words + 1 seeds, which is at least
@@ -125,7 +128,7 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage
             words, first = word_hashes(data, bounds, NOT_ALNUM)
             for i in range(rows.num_rows):
                 own = words[first[i]:first[i + 1]]
-                if len(own):
+                if len(own) >= max(min_words, 1):
                     size = min(seed_words, len(own))
                     found = run_hashes(own, size).view(np.int64)
                     n = len(found)
@@ -175,7 +178,8 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage
     return texts.join(shared, "row").join(items, "item_id")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5,
+                        min_words: int = 5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_matches(docs, benchmark, seed_words, coverage).select(F.col("row").alias("__row__")).distinct()
+    found = benchmark_matches(docs, benchmark, seed_words, coverage, min_words).select(F.col("row").alias("__row__")).distinct()
     return docs.join(found, F.xxhash64("doc_id", "text") == F.col("__row__"), "left_anti")

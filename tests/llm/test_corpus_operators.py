@@ -389,10 +389,14 @@ def test_reordered_benchmark_passages_are_found(spark, docs, none):
     rows = [(100, _prose(5, 50) + " " + " ".join([*a[20:], "gap", *a[:20]]) + "!"), (101, " ".join(b[:12])),
             (102, " ".join(b[:16]).upper()), (103, "zero one TWO, three"), (103, "zero one TWO, three")]
     leaking = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    found = decontamination.benchmark_matches(leaking, benchmark).collect()
+    found = decontamination.benchmark_matches(leaking, benchmark, min_words=2).collect()
     assert {(r.doc_id, r.item_id, r.matched_words) for r in found} == {(100, 1, 40), (102, 2, 16), (103, 3, 2)}
-    left = decontamination.remove_contaminated(leaking, benchmark)
+    left = decontamination.remove_contaminated(leaking, benchmark, min_words=2)
     assert left.count() == len(_rows()) + 1
+    # By default two words are too few to tell a leak from chance.
+    found = decontamination.benchmark_matches(leaking, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (102, 2)}
+    assert decontamination.remove_contaminated(leaking, benchmark).count() == len(_rows()) + 3
     assert decontamination.benchmark_matches(none, benchmark).count() == 0
     assert decontamination.benchmark_matches(leaking, benchmark.limit(0)).count() == 0
 
