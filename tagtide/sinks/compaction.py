@@ -78,18 +78,15 @@ def _write_merged(spark: SparkSession, lake_root: str, work: str, merge: int, ma
     # Pieces of one day have numbers in a row, so no two of them meet in a task.
     piece = F.pmod(F.xxhash64("id"), F.col("pieces"))
     placed = rows.join(F.broadcast(wanted), "day").withColumn("task", ((F.col("first") + piece) % tasks).cast("int"))
-    _write_files(placed.drop("pieces", "first"), tasks, f"{work}/merge={merge}", keep_task=True)
+    # Kept without day folders: this copy is read once, as a whole.
+    placed.drop("pieces", "first").write.mode("overwrite").parquet(f"{work}/merge={merge}")
     _log(spark, work, "written", merge, tasks)
     return tasks
 
 
-def _write_files(rows: DataFrame, tasks: int, target: str, keep_task: bool) -> None:
-    """One file per day and task."""
-    placed = rows.repartitionById(tasks, "task").sortWithinPartitions("day", "id")
-    (placed if keep_task else placed.drop("task")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("date", "day").parquet(target)
-
-
 def _replace_days(spark: SparkSession, lake_root: str, work: str, merge: int, tasks: int) -> None:
-    _write_files(spark.read.parquet(f"{work}/merge={merge}"), tasks, lake_root, keep_task=False)
+    """Replace day folders by their merged rows, with one file per day and task."""
+    rows = spark.read.parquet(f"{work}/merge={merge}").repartitionById(tasks, "task").sortWithinPartitions("day", "id")
+    (rows.drop("task").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "day")
+     .parquet(lake_root))
     _log(spark, work, "done", merge, tasks)
