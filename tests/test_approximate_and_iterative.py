@@ -178,7 +178,9 @@ def test_build_marts_tables_match_their_statements(spark):
     for query, table in MODEL_TABLES.items():
         want = rows_of_duck(con, ORACLE_SQL[query])
         assert got[table] == sum(want.values()), table
-        assert_same_rows(rows_of_spark(spark.read.parquet(f"{catalog.warehouse(spark)}/{table}")), want, table)
+        # The union is partitioned by the load that wrote each row.
+        stored = spark.read.parquet(f"{catalog.warehouse(spark)}/{table}").drop("load_id")
+        assert_same_rows(rows_of_spark(stored), want, table)
 
 
 @pytest.mark.parametrize("root", ROOTS)
