@@ -31,53 +31,84 @@ def longest_repeats(words: np.ndarray, text_of: np.ndarray) -> np.ndarray:
 
     Builds a suffix array by doubling: suffixes start in groups of equal first
     words, and groups of several are split by the rank of the suffix that
-    begins where the compared part ends.  Ranks after every doubling are kept,
-    so the common prefix of two neighbours is read off from the longest
-    comparison down.
+    begins where the compared part ends.  Memory stays in proportion to the
+    words, however repetitive they are.
     """
     n = len(words)
     if n == 0:
         return np.zeros(0, np.int64)
+    kind = np.int32 if n < 1 << 31 else np.int64
     order = np.lexsort((words, text_of))
     fresh = np.ones(n, bool)
     fresh[1:] = (words[order[1:]] != words[order[:-1]]) | (text_of[order[1:]] != text_of[order[:-1]])
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    levels, step = [rank.copy()], 1
-    size = np.bincount(rank, minlength=n)
-    open_ = np.flatnonzero(size[rank] > 1)
+    rank = np.empty(n, kind)
+    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n, dtype=kind), kind(0)))
+    del order, fresh
+    symbols, step = rank.copy(), 1
+    open_ = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1).astype(kind)
     while len(open_):
-        follow = open_ + step
-        key = np.where(follow < n, rank[np.minimum(follow, n - 1)], -1)
+        follow = open_.astype(np.int64) + step
+        key = np.where(follow < n, rank[np.minimum(follow, n - 1)], kind(-1))
+        del follow
         by = np.lexsort((key, rank[open_]))
-        at, key, group = open_[by], key[by], rank[open_[by]]
+        at, key = open_[by], key[by]
+        del by
+        group = rank[at]
         first = np.ones(len(at), bool)
         first[1:] = group[1:] != group[:-1]
         fresh = first.copy()
         fresh[1:] |= key[1:] != key[:-1]
-        place = np.arange(len(at))
-        start = np.maximum.accumulate(np.where(first, place, 0))
-        new = group + np.maximum.accumulate(np.where(fresh, place, 0)) - start
-        rank[at] = new
-        levels.append(rank.copy())
+        place = np.arange(len(at), dtype=kind)
+        group -= np.maximum.accumulate(np.where(first, place, kind(0)))
+        group += np.maximum.accumulate(np.where(fresh, place, kind(0)))
+        rank[at] = group
         step *= 2
         again = np.zeros(len(at), bool)
-        again[1:] = new[1:] == new[:-1]
+        again[1:] = group[1:] == group[:-1]
         again[:-1] |= again[1:]
         open_ = at[again]
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank] = np.arange(n)
-    left = np.flatnonzero(levels[0][suffixes[:-1]] == levels[0][suffixes[1:]])
-    a, b = suffixes[left], suffixes[left + 1]
-    common = np.zeros(len(left), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        x, y = a + common, b + common
-        inside = np.maximum(x, y) < n
-        same = inside & (levels[k][np.minimum(x, n - 1)] == levels[k][np.minimum(y, n - 1)])
-        common += np.where(same, 1 << k, 0)
-    longest = np.zeros(n, np.int64)
-    np.maximum.at(longest, a, common)
-    np.maximum.at(longest, b, common)
+    suffixes = np.empty(n, kind)
+    suffixes[rank] = np.arange(n, dtype=kind)
+    return _common_prefixes(symbols, suffixes)
+
+
+def _common_prefixes(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The longer of the prefixes that each suffix shares with its two neighbours in the suffix array.
+
+    Where the symbols before a suffix and before its predecessor agree, its
+    prefix is one shorter than that of the suffix one place earlier.  Only the
+    others are compared, which takes n log n steps in all.
+    """
+    n = len(symbols)
+    before = np.full(n, -1, suffixes.dtype)
+    before[suffixes[1:]] = suffixes[:-1]
+    follows = np.zeros(n, bool)
+    follows[1:] = (before[1:] > 0) & (symbols[:-1] == symbols[before[1:] - 1])
+    common = np.zeros(n, np.int64)
+    at = np.flatnonzero(~follows & (before >= 0))
+    for length in range(64):
+        other = before[at].astype(np.int64) + length
+        at = at[np.maximum(at + length, other) < n]
+        at = at[symbols[at + length] == symbols[before[at].astype(np.int64) + length]]
+        if not len(at):
+            break
+        common[at] = length + 1
+    # Few prefixes are longer; each is compared in parts that double in size.
+    for i in at.tolist():
+        j, length, part = int(before[i]), 64, 64
+        while (end := min(part, n - max(i, j) - length)) > 0:
+            differ = symbols[i + length:i + length + end] != symbols[j + length:j + length + end]
+            if differ.any():
+                length += int(differ.argmax())
+                break
+            length, part = length + end, 2 * part
+        common[i] = length
+    place = np.arange(n)
+    start = np.maximum.accumulate(np.where(follows, 0, place))
+    common = common[start] - (place - start)
+    longest = common.copy()
+    known = np.flatnonzero(before >= 0)
+    longest[before[known]] = np.maximum(common[before[known]], common[known])
     return longest
 
 
@@ -95,15 +126,18 @@ def measure(data: np.ndarray, bounds: np.ndarray, long_repeat: int) -> dict[str,
     longest = longest_repeats(xxh64(data, starts, ends), text_of)
     most = np.zeros(len(bounds) - 1, np.int64)
     np.maximum.at(most, text_of, longest)
-    repeated_lines = []
+    repeated_lines, chars, symbols = [], [], []
+    in_word, symbol = ~WHITE[data] & (data & 0xC0 != 0x80), SYMBOLS[data]
     raw = data.tobytes()
     for a, b in zip(bounds[:-1], bounds[1:]):
+        chars.append(np.count_nonzero(in_word[a:b]))
+        symbols.append(np.count_nonzero(symbol[a:b]))
         lines = [x for x in raw[a:b].split(b"\n") if x.strip(b" \t\x0b\x0c\r")]
         repeated_lines.append(len(lines) - len(set(lines)))
     return {
         "n_words": np.diff(first),
-        "word_chars": sums(~WHITE[data] & (data & 0xC0 != 0x80), bounds),
-        "n_symbols": sums(SYMBOLS[data], bounds),
+        "word_chars": np.array(chars, np.int64),
+        "n_symbols": np.array(symbols, np.int64),
         "n_dup_lines": np.array(repeated_lines, np.int64),
         "n_repeat_words": sums(_covered(longest, 3), first),
         "n_long_repeat_words": sums(_covered(longest, long_repeat), first),
