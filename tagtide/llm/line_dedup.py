@@ -7,9 +7,13 @@ over the threshold; they support insertion and deletion and are small enough to
 send to every task.  A line that its filter denies stays without further work.
 A line that it admits is confirmed by reference counts: those of the most
 frequent lines travel with the filters, all others are looked up in the table
-by a join, which no single line can then dominate.  A filter that is full
+by a join, which no single line can then dominate.  Filters grow with the number
+of frequent lines, up to the size that tasks can hold; a filter that is full
 admits every line of its shard, so results stay exact at any size.
 
+Filters can be kept between runs: ``update_filters`` applies only the lines that
+crossed the threshold since, and ``drop_shared_lines`` takes the result.
+
 A line's key is the line without white space at its ends, in lower case (A-Z).
 Empty keys are never dropped.  Null and empty texts are one empty line.
 Repeated rows count as documents of their own.
@@ -31,8 +35,8 @@ from tagtide.llm.text import slices
 from tagtide.session import ensure_checkpoint_dir
 
 SHARDS = 16
-BUCKETS = 1 << 15      # of four keys each, per shard: 8 MB for all filters
-KNOWN_LINES = 1 << 16  # most frequent lines, whose counts are sent along
+MOST_BUCKETS = 1 << 18  # of four keys each, per shard: 64 MB for all filters, 16 million lines
+KNOWN_LINES = 1 << 16   # most frequent lines, whose counts are sent along
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -48,9 +52,10 @@ class CuckooFilter:
     counts as present.
     """
 
-    def __init__(self, buckets: int = BUCKETS, table: np.ndarray | None = None, full: bool = False):
+    def __init__(self, buckets: int, cells: bytes | None = None, full: bool = False):
         self.mask, self.full = buckets - 1, full
-        self.table = np.zeros((buckets, 4), np.uint32) if table is None else table
+        self.table = (np.zeros((buckets, 4), np.uint32) if cells is None
+                      else np.frombuffer(cells, np.uint32).reshape(buckets, 4).copy())
 
     def _places(self, digest: bytes) -> tuple[int, int, int]:
         mark = int.from_bytes(digest[:4], "little") or 1
@@ -128,33 +133,52 @@ def change_references(references: DataFrame, added: DataFrame | None = None,
     return parts.groupBy("key").agg(F.sum("refs").alias("refs")).where(F.col("refs") > 0)
 
 
+def buckets_for(lines: int) -> int:
+    """Buckets of each filter that ``lines`` frequent lines fill to three quarters at most, within MOST_BUCKETS."""
+    return min(1 << max(-(-lines // (3 * SHARDS)) - 1, 63).bit_length(), MOST_BUCKETS)
+
+
 def build_filters(frequent: DataFrame) -> dict[int, CuckooFilter]:
-    """A cuckoo filter per shard over the keys of ``frequent``; each shard is filled as a stream."""
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, CuckooFilter] = {}
+    """A cuckoo filter for every shard over the keys of ``frequent``."""
+    buckets = buckets_for(frequent.count())
+    empty = {shard: CuckooFilter(buckets) for shard in range(SHARDS)}
+    return empty | _change_filters(empty, frequent.select("key", F.lit(True).alias("entered")))
+
+
+def update_filters(filters: dict[int, CuckooFilter], before: DataFrame, after: DataFrame, min_docs: int = 10
+                   ) -> dict[int, CuckooFilter]:
+    """The filters of the reference table ``after``, from those of ``before``.
+
+    Only lines that crossed ``min_docs`` are inserted or deleted.  Filters that
+    have become too small are built anew.
+    """
+    ensure_checkpoint_dir(after.sparkSession)
+    old, new = (t.where(F.col("refs") >= min_docs).select("key") for t in (before, after))
+    crossed = old.join(new, "key", "left_anti").withColumn("entered", F.lit(False)).unionByName(
+        new.join(old, "key", "left_anti").withColumn("entered", F.lit(True))).checkpoint()
+    changed = filters | _change_filters(filters, crossed)
+    smallest = min(f.mask + 1 for f in changed.values())
+    if smallest < MOST_BUCKETS and any(f.full for f in changed.values()):
+        return build_filters(new)
+    return changed
+
+
+def _change_filters(filters: dict[int, CuckooFilter], changes: DataFrame) -> dict[int, CuckooFilter]:
+    """The filters of all shards that ``changes`` (key, entered) touches; each shard is changed as a stream."""
+    def change(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changed: dict[int, CuckooFilter] = {}
         for batch in batches:
-            for key in batch.column("key").to_pylist():
-                held = filters.setdefault(shard_of(key), CuckooFilter())
+            for key, entered in zip(batch.column("key").to_pylist(), batch.column("entered").to_pylist()):
+                held = changed.setdefault(shard_of(key), filters[shard_of(key)])
                 if not held.full:
-                    held.add(key)
+                    (held.add if entered else held.remove)(key)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(filters), pa.int32()), pa.array([f.table.tobytes() for f in filters.values()], pa.binary()),
-             pa.array([f.full for f in filters.values()], pa.bool_())], ["shard", "cells", "full"])
+            [pa.array(list(changed), pa.int32()), pa.array([f.table.tobytes() for f in changed.values()], pa.binary()),
+             pa.array([f.full for f in changed.values()], pa.bool_())], ["shard", "cells", "full"])
 
     shard = F.conv(F.hex(F.substring("key", 16, 1)), 16, 10).cast("int") % SHARDS
-    rows = frequent.select("key").repartition(SHARDS, shard).mapInArrow(
-        fill, "shard int, cells binary, full boolean").collect()
-    return {r.shard: CuckooFilter(table=np.frombuffer(r.cells, np.uint32).reshape(-1, 4).copy(), full=r.full)
-            for r in rows}
-
-
-def update_filters(filters: dict[int, CuckooFilter], entered: Iterable[bytes], left: Iterable[bytes]) -> None:
-    """Follow keys that crossed the threshold since the filters were built."""
-    for key in entered:
-        filters.setdefault(shard_of(key), CuckooFilter()).add(key)
-    for key in left:
-        if shard_of(key) in filters:
-            filters[shard_of(key)].remove(key)
+    rows = changes.repartition(SHARDS, shard).mapInArrow(change, "shard int, cells binary, full boolean").collect()
+    return {r.shard: CuckooFilter(filters[r.shard].mask + 1, bytes(r.cells), r.full) for r in rows}
 
 
 def _drop(text: bytes, judge) -> tuple[bytes, int, int, list[bytes]]:
@@ -172,23 +196,24 @@ def _drop(text: bytes, judge) -> tuple[bytes, int, int, list[bytes]]:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, references: DataFrame | None = None,
-                      known_lines: int = KNOWN_LINES) -> DataFrame:
+                      known_lines: int = KNOWN_LINES, filters: dict[int, CuckooFilter] | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold.
 
     Adds ``_n_lines``, the lines before, and ``_n_dropped``, in place of columns
     of those names.  ``references`` defaults to the counts over ``docs`` itself.
+    ``filters`` are those of ``references`` for ``min_docs``, if they were kept.
     The text of a document all of whose lines go is empty.
     """
     docs = docs.drop("_n_lines", "_n_dropped")
     ensure_checkpoint_dir(docs.sparkSession)
     frequent = (references or line_references(docs)).where(F.col("refs") >= min_docs).checkpoint()
-    filters = build_filters(frequent)
+    filters = filters or build_filters(frequent)
     known = {bytes(r.key) for r in frequent.orderBy(F.desc("refs"), "key").limit(known_lines).collect()}
 
     def judge(key: bytes) -> bool | None:
         if key in known:
             return True
-        return None if shard_of(key) in filters and key in filters[shard_of(key)] else False
+        return None if key in filters[shard_of(key)] else False
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     schema = ", ".join([*fields, "_n_lines bigint", "_n_dropped bigint", "__doubts__ array<binary>"])

@@ -153,6 +153,17 @@ def test_repetition_matches_brute_force(docs, none):
     assert repetition.repetition_report(none).count() == 0
 
 
+def test_very_long_repeats():
+    r = np.random.default_rng(3)
+    part = r.integers(0, 1 << 60, 5000, dtype=np.uint64)
+    words = np.concatenate([part, part[:1], part[100:], np.full(3000, part[7])])
+    found = repetition.longest_repeats(words, np.zeros(len(words), np.int64))
+    assert (found[100], found[5001], found[99], found[0]) == (4900, 4900, 0, 1)
+    assert found[-3000:].tolist() == [2999, *range(2999, 0, -1)]
+    # The same words in two texts are no repeat.
+    assert not repetition.longest_repeats(np.tile(part, 2), np.repeat([0, 1], 5000)).any()
+
+
 def test_token_counts_match_the_library(docs, none):
     spec = segments.read_tokenizer()
     library = Tokenizer.from_str(spec)
@@ -323,6 +334,32 @@ def test_shared_lines_go_and_return(spark, none, known_lines):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_filters_follow_documents_that_come_and_go(spark):
+    lines = [f"shared {k}" for k in range(3000)]
+    rows = [(i, "\n".join([f"own {i}", *lines[i % 2::2 if i < 12 else 3]])) for i in range(18)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    before = line_dedup.line_references(docs)
+    filters = line_dedup.build_filters(before.where("refs >= 6"))
+    # Filters have room for every frequent line, so others are rarely looked up.
+    assert not any(f.full for f in filters.values())
+    strange = [line_dedup.line_key(b"strange %d" % k) for k in range(20_000)]
+    assert sum(k in filters[line_dedup.shard_of(k)] for k in strange) < 10
+    stays = docs.where("doc_id >= 2")
+    after = line_dedup.change_references(before, removed=docs.where("doc_id < 2"))
+    updated = line_dedup.update_filters(filters, before, after, 6)
+    held = {bytes(r.key) for r in after.where("refs >= 6").collect()}
+    once = {bytes(r.key) for r in before.where("refs >= 6").collect()}
+    assert held and once - held
+    assert all(k in updated[line_dedup.shard_of(k)] for k in held)
+    assert sum(k in updated[line_dedup.shard_of(k)] for k in once - held) < 5
+    got = line_dedup.drop_shared_lines(stays, 6, after, known_lines=10, filters=updated).orderBy("doc_id").collect()
+    assert [x.text for x in got] == _without_shared([t for i, t in rows if i >= 2], 6)
+    # Filters too small for what has come in are built anew.
+    few = line_dedup.build_filters(before.limit(0))
+    grown = line_dedup.update_filters(few, before.limit(0), before, 1)
+    assert not any(f.full for f in grown.values()) and grown[0].mask >= few[0].mask
+
+
 def test_cuckoo_filter():
     keys = [xxhash.xxh3_128_digest(str(i)) for i in range(400)]
     held = line_dedup.CuckooFilter(128)
