@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.text import NOT_ALNUM, slices, text_bytes, word_hashes
@@ -102,8 +102,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5
             words, first = word_hashes(data, bounds, NOT_ALNUM)
             items, start = word_hashes(*text_bytes(rows.column("item")), NOT_ALNUM)
             size = np.diff(start)
-            covered = np.array([tiled_words(words[first[i]:first[i + 1]], items[start[i]:start[i + 1]],
-                                            min(seed_words, int(size[i]))) for i in range(len(size))], np.int64)
+            covered = np.zeros(len(size), np.int64)
+            for i in range(len(size)):
+                document, item = words[first[i]:first[i + 1]], items[start[i]:start[i + 1]]
+                least = min(seed_words, len(item))
+                shared = np.isin(run_hashes(item, least), run_hashes(document, least)).sum()
+                # With fewer common seeds, no tiling can reach the coverage.
+                if shared * seed_words >= len(item) * coverage:
+                    covered[i] = tiled_words(document, item, least)
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in ("doc_id", "row", "item_id")), pa.array(covered), pa.array(size),
                  pa.array(covered / np.maximum(size, 1))],
@@ -116,10 +122,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5
 
 
 def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage: float, min_words: int) -> DataFrame:
-    """Document and item texts that share enough seeds to reach ``coverage``.
+    """Document and item texts that share one of the item's rarest seeds.
 
     A tile of n words holds n - seed_words + 1 seeds, which is at least
-    n / seed_words, so no contaminated pair is lost.
+    n / seed_words, so a contaminated pair shares many.  Only as many of the
+    rarest seeds are joined as are needed to lose no such pair; a phrase that
+    stands in many items and documents then gives no rows.
     """
     items = benchmark.select("item_id", F.col("text").alias("item")).distinct()
 
@@ -139,6 +147,7 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage
 
     kind = items.schema["item_id"].dataType.simpleString()
     table = items.mapInArrow(seeds, f"size int, seed bigint, item_id {kind}, item string, item_words bigint")
+    table = table.withColumn("text_hash", F.xxhash64("item"))
     spots = table.select("size", F.pmod("seed", F.lit(1 << SEED_BITS)).cast("int").alias("spot")).distinct().toArrow()
     masks = {}
     for size in set(spots.column("size").to_pylist()):
@@ -170,12 +179,18 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, seed_words: int, coverage
     kind = docs.schema["doc_id"].dataType.simpleString()
     holding = (docs.select("doc_id", "text").mapInArrow(holders, f"doc_id {kind}, text string, seeds array<bigint>")
                .withColumn("row", F.xxhash64("doc_id", "text")))
-    shared = (holding.select("row", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
-              .join(table.drop("item"), "seed").groupBy("row", "item_id", "item_words")
-              .agg(F.count(F.lit(1)).alias("seeds"))
-              .where(F.col("seeds") * seed_words >= F.col("item_words") * coverage).select("row", "item_id"))
+    held = holding.select("row", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
+    # With n seeds of which k must match, one of the rarest n - k + 1 is always among them.
+    must = F.greatest(F.ceil(F.col("item_words") * coverage / seed_words - 1e-9), F.lit(1))
+    documents = held.groupBy("seed").agg(F.count(F.lit(1)).alias("documents"))
+    of_item = Window.partitionBy("item_id", "item_words", "text_hash")
+    rarest = (table.drop("item").join(documents, "seed", "left")
+              .withColumn("rank", F.row_number().over(of_item.orderBy(F.coalesce("documents", F.lit(0)), "seed")))
+              .withColumn("seeds", F.count(F.lit(1)).over(of_item))
+              .where((F.col("rank") <= F.col("seeds") - must + 1) & F.col("documents").isNotNull()))
+    shared = held.join(rarest.select("seed", "item_id", "text_hash").distinct(), "seed").select("row", "item_id", "text_hash").distinct()
     texts = holding.select("doc_id", "text", "row").dropDuplicates(["row"])
-    return texts.join(shared, "row").join(items, "item_id")
+    return texts.join(shared, "row").join(items.withColumn("text_hash", F.xxhash64("item")), ["item_id", "text_hash"])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, coverage: float = 0.5,
