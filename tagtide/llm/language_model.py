@@ -193,6 +193,7 @@ def context_scores(docs: DataFrame, words: Words, block_tokens: int = BLOCK_TOKE
     often = block_tokens // 16
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId()
         for rows, data, bounds in slices(batches):
             tokens, first = token_hashes(data, bounds)
             count, leaf = words.look_up(tokens)
@@ -209,29 +210,67 @@ def context_scores(docs: DataFrame, words: Words, block_tokens: int = BLOCK_TOKE
             events["one"], events["two"], events["leaf"] = one >> np.uint64(32) ^ one, two >> np.uint64(32) ^ two, leaf
             events, row, block = events[order], row[order], block[order]
             held = rows.column("held_out").to_numpy(zero_copy_only=False)
+            # Leaves fit in three bytes.
+            leaves = np.ascontiguousarray(events["leaf"]).view(np.uint8).reshape(-1, 4)[:, :3]
+            before = np.stack([events["one"], events["two"]], axis=1)
             cuts = np.searchsorted(block, np.arange(blocks + 1))
             full = np.flatnonzero(np.diff(cuts))
             texts = [np.unique(row[cuts[b]:cuts[b + 1]], return_counts=True) for b in full]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), pa.array([events[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                [pa.array(full, pa.int32()), pa.array([source] * len(full), pa.int32()),
+                 pa.array([before[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                 pa.array([leaves[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
                  pa.array([key[r].tobytes() for r, _ in texts], pa.binary()),
                  pa.array([np.where(held[r], -n, n).astype(np.int32).tobytes() for r, n in texts], pa.binary())],
-                ["block", "events", "keys", "sizes"])
+                ["block", "source", "before", "leaves", "keys", "sizes"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+        parts: dict[int, list[list]] = {}
         for batch in batches:
             for block, *part in zip(*(c.to_pylist() for c in batch.columns)):
                 parts.setdefault(block, []).append(part)
         while parts:
-            events, keys, sizes = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts.popitem()[1]), (EVENT, np.int64, np.int32)))
+            source, before, leaves, keys, sizes = zip(*sorted(parts.popitem()[1], key=lambda part: part[0]))
+            rows = np.concatenate([[0], np.cumsum([len(x) // 8 for x in keys])])
+            before, keys, sizes = (np.frombuffer(b"".join(x), t) for x, t in zip((before, keys, sizes), ("<u4", np.int64, np.int32)))
+            leaf = np.zeros((len(before) // 2, 4), np.uint8)
+            leaf[:, :3] = np.frombuffer(b"".join(leaves), np.uint8).reshape(-1, 3)
+            events = np.empty(len(leaf), EVENT)
+            events["one"], events["two"], events["leaf"] = before[::2], before[1::2], leaf.view("<i4").ravel()
             n = np.abs(sizes)
             found = learn_and_score(events, np.flatnonzero(np.repeat(sizes > 0, n)), words)
-            total = sums(found / np.log(10), np.concatenate([[0], np.cumsum(n)]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total), pa.array(n.astype(np.int64))], ["key", "part", "n"])
+            total = sums(found / np.log(10), np.concatenate([[0], np.cumsum(n)])).astype(np.float32)
+            # One packed row goes to each group of texts that the tokens came from.
+            groups, first = np.unique(source, return_index=True)
+            cuts = [*rows[first], len(keys)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups, pa.int32()),
+                 *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, total, n))],
+                ["source", "keys", "parts", "sizes"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]], 0
 
-    return (docs.mapInArrow(deal, "block int, events binary, keys binary, sizes binary").repartitionById(blocks, "block")
-            .mapInArrow(score, "key bigint, part double, n bigint")
+        def merge() -> None:
+            keys, at = np.unique(np.concatenate(held[0]), return_inverse=True)
+            held[:] = [keys], *([np.bincount(at, np.concatenate(x), len(keys))] for x in held[1:])
+
+        for batch in batches:
+            for found in zip(*(batch.column(c).to_pylist() for c in ("keys", "parts", "sizes"))):
+                for x, data, kind in zip(held, found, (np.int64, np.float32, np.int32)):
+                    x.append(np.frombuffer(data, kind))
+                waiting += len(held[0][-1])
+                if waiting > max(1 << 20, len(held[0][0])):
+                    merge()
+                    waiting = 0
+        merge()
+        yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[1][0]), pa.array(held[2][0].astype(np.int64))],
+                                         ["key", "part", "n"])
+
+    return (docs.mapInArrow(deal, "block int, source int, before binary, leaves binary, keys binary, sizes binary")
+            .repartitionById(blocks, "block")
+            .mapInArrow(score, "source int, keys binary, parts binary, sizes binary").repartition("source")
+            .mapInArrow(add_up, "key bigint, part double, n bigint")
             .groupBy("key").agg(F.sum("part").alias("model_part"), F.sum("n").alias("n_scored")))
 
 
