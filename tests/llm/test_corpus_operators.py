@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tempfile
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -419,6 +420,33 @@ def test_language_model_tells_equally_frequent_words_apart(spark):
     assert abs(chances.sum() - 1) < 1e-4 and chances[0] > 0
 
 
+def test_language_model_learns_many_contexts_in_little_time():
+    r = np.random.default_rng(10)
+    n, leaves = 300_000, 1 << 16
+    mass = np.concatenate([[0], np.cumsum(1e6 / np.arange(1, leaves + 1))])
+    none = np.zeros(0, np.uint64)
+    words = language_model.Words(none, none, none, none, none, mass, n, leaves)
+    events = np.zeros(n, language_model.EVENT)
+    # Each of 60,000 pairs of words is followed by a word of its own, about five times.
+    pair = r.integers(0, 60_000, n)
+    events["one"], events["two"] = pair % 300, pair // 300
+    events["leaf"] = np.searchsorted(mass, r.random(60_000) * mass[-1], "right")[pair] - 1
+    assert (language_model.unpack(language_model.pack(events), n) == events).all()
+    learning = np.flatnonzero(r.random(n) < 0.9)
+    held = np.setdiff1d(np.arange(n), learning)
+
+    def seconds(run):
+        start = time.process_time()
+        return run(), time.process_time() - start
+
+    # Sorting is the measure, so that a slow machine does not matter.
+    yardstick = min(seconds(lambda: [np.argsort(r.random(n)) for _ in range(10)])[1] for _ in range(3))
+    scores, taken = seconds(lambda: language_model.learn_and_score(events, learning, words))
+    share = np.diff(mass)[events["leaf"][held]] / mass[-1]
+    assert taken < 7 * yardstick
+    assert scores[held].mean() > 0.5 * np.log(share).mean()
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs, none):
     items = [(1, _prose(1000, 40)), (2, _prose(1001, 30)), (3, "one two"), (4, ""), (5, None), (2, _prose(1001, 30))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
